@@ -76,10 +76,11 @@ def accepted_corrections(updates: DataFrame) -> tuple[DataFrame, DataFrame]:
     return accepted, rejected
 
 
-def winning_corrections(accepted: DataFrame) -> DataFrame:
+def winning_corrections(accepted: DataFrame, keep_version: bool = False) -> DataFrame:
     """Per key, the accepted row of the latest file; two different winners fail.
 
-    Also returns ``versions``, the number of distinct accepted rows per key.
+    Also returns ``versions``, the number of distinct accepted rows per key,
+    and with ``keep_version`` the winner's ``file_time`` and ``file_name``.
     """
     w = Window.partitionBy(*KEY)
     order = Window.partitionBy(*KEY).orderBy(F.desc("file_time"), F.desc("file_name"))
@@ -90,7 +91,8 @@ def winning_corrections(accepted: DataFrame) -> DataFrame:
     checked = winners.withColumn("_n", F.count(F.lit(1)).over(w)).where(
         _fail_if(F.col("_n") > 1, "conflicting corrections for one channel and date in the same file")
     )
-    return checked.select(*REVENUE_COLUMNS, "versions")
+    extra = ["file_time", "file_name"] if keep_version else []
+    return checked.select(*REVENUE_COLUMNS, *extra, "versions")
 
 
 def merge_rows(target: DataFrame, winners: DataFrame) -> DataFrame:
@@ -111,8 +113,39 @@ def merge_rows(target: DataFrame, winners: DataFrame) -> DataFrame:
     )
 
 
+VERSIONED_COLUMNS = REVENUE_COLUMNS + ["file_time", "file_name"]
+
+
+def merge_versioned(target: DataFrame, winners: DataFrame) -> DataFrame:
+    """Upsert that keeps, per key, the row of the latest file seen so far.
+
+    Target rows carry the version (file_time, file_name) of the correction
+    that wrote them, NULL for rows never corrected. An update replaces a row
+    only if its version is newer, so merging files in any batching or order,
+    or replaying a batch, gives the same table as merging all files at once.
+    """
+    t = target.select(*VERSIONED_COLUMNS)
+    u = winners.select(
+        *KEY,
+        *[F.col(c).alias(f"_u_{c}") for c in ["channel_name", "ad_revenue", "file_time", "file_name"]],
+        F.lit(True).alias("_hit"),
+    )
+    joined = t.join(u, KEY, "full_outer")
+    newer = F.col("_hit").isNotNull() & (
+        F.col("file_time").isNull()
+        | (F.col("_u_file_time") > F.col("file_time"))
+        | ((F.col("_u_file_time") == F.col("file_time")) & (F.col("_u_file_name") > F.col("file_name")))
+    )
+    return joined.select(
+        "channel_id",
+        "date",
+        *[F.when(newer, F.col(f"_u_{c}")).otherwise(F.col(c)).alias(c) for c in ["channel_name", "ad_revenue", "file_time", "file_name"]],
+    )
+
+
 def reload_rows(target: DataFrame, reload: DataFrame) -> DataFrame:
     """Dates present in ``reload`` hold exactly its rows; other dates keep the target's."""
+    # The reloaded dates are calendar days: a set bounded by the span of the data.
     dates = reload.select("date").distinct()
     kept = target.select(*REVENUE_COLUMNS).join(F.broadcast(dates), "date", "left_anti")
     return kept.select(*REVENUE_COLUMNS).unionByName(reload.select(*REVENUE_COLUMNS))
