@@ -122,3 +122,12 @@ def merge_into_partitioned(
     merged.write.mode("overwrite").partitionBy(partition_col).parquet(staging_path)
     staged = spark.read.parquet(staging_path)
     overwrite_partitions(staged, name)
+
+
+def append_with_new_columns(df: DataFrame, name: str) -> int:
+    """Append ``df`` by column name after adding the columns the table lacks.
+
+    Rows already in the table read the added columns as NULL.
+    """
+    evolve_schema(df.sparkSession, name, df.schema)
+    return table_append(df, name)

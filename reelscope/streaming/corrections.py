@@ -19,6 +19,7 @@ from pyspark.sql.streaming import StreamingQuery
 from reelscope.config import ensure_checkpoint_dir, unique_name
 from reelscope.operators import revenue as R
 from reelscope.operators import tables as TB
+from reelscope.schemas import CORRECTION_SCHEMA
 from reelscope.streaming.common import DEFAULT_TRIGGER, overwrite_batch, start_foreach_batch
 
 # Columns of one correction CSV file (with a header line).
@@ -44,12 +45,32 @@ VERSIONED_REVENUE_SCHEMA = T.StructType(
 )
 
 
-def correction_file_stream(spark: SparkSession, landing: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Correction CSV files as a stream, each row tagged with its file's path and time."""
-    reader = spark.readStream.schema(CORRECTION_FILE_SCHEMA).option("header", "true")
+# Timestamps written into correction files keep microseconds.
+TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
+
+
+def correction_file_stream(
+    spark: SparkSession, landing: str, max_files_per_trigger: int | None = None, version_from: str = "metadata"
+) -> DataFrame:
+    """Correction CSV files as a stream of (file_name, file_time, row) records.
+
+    With ``version_from="metadata"`` each row is tagged with its file's path
+    and modification time. With ``"columns"`` the files carry ``file_name``
+    and ``file_time`` as their first two columns (files exported from a
+    correction log).
+    """
+    schema = CORRECTION_SCHEMA if version_from == "columns" else CORRECTION_FILE_SCHEMA
+    reader = (
+        spark.readStream.schema(schema)
+        .option("header", "true")
+        .option("timestampFormat", TIMESTAMP_FORMAT)
+        .option("multiLine", "true")
+    )
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     rows = reader.csv(landing)
+    if version_from == "columns":
+        return rows
     return rows.select(
         F.col("_metadata.file_path").alias("file_name"),
         F.col("_metadata.file_modification_time").alias("file_time"),
