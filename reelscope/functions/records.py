@@ -52,46 +52,70 @@ def split_csv_line(text: Column) -> Column:
     return F.transform(raw, _unquote)
 
 
+def _line_pattern(field_patterns: list[str]) -> str:
+    return r"\A" + ",".join(field_patterns) + r"\z"
+
+
+def _number_field(pattern: str) -> str:
+    body = pattern.removeprefix(r"\A").removesuffix(r"\z")
+    # A number may be bare or quoted; an empty field is NULL.
+    return f'(?:{body}|"{body}"|)'
+
+
+# The whole line with the numeric fields constrained: a line matching this
+# pattern is an 18-field line whose numbers are all well formed.
+NUMBERS_LINE_PATTERN = _line_pattern(
+    [
+        _number_field(INTEGER_PATTERN)
+        if name in INTEGER_FIELDS
+        else _number_field(DECIMAL_PATTERN)
+        if name in DECIMAL_FIELDS
+        else _FIELD
+        for name, _ in VIEWERSHIP_FIELDS
+    ]
+)
+# A header line: every field is its column name, bare or quoted.
+HEADER_LINE_PATTERN = _line_pattern([f'(?:{n}|"{n}")' for n in VIEWERSHIP_COLUMNS])
+
+
+def record_outcome(line: Column) -> Column:
+    """The decode outcome of a payload, from whole-line tests only.
+
+    The tests read the line directly rather than the extracted fields, so
+    when Catalyst pushes a filter on the outcome below the projection that
+    extracts fields, the filter stays a few regular-expression matches.
+    """
+    return (
+        F.when(~F.is_valid_utf8(line), F.lit(NOT_UTF8))
+        .when(~line.rlike(LINE_PATTERN), F.lit(WRONG_FIELD_COUNT))
+        .when(line.rlike(HEADER_LINE_PATTERN), F.lit(HEADER))
+        .when(~line.rlike(NUMBERS_LINE_PATTERN), F.lit(BAD_NUMBER))
+        .otherwise(F.lit(VALID))
+    )
+
+
 def decode_records(df: DataFrame, data_col: str = "data") -> DataFrame:
     """Add the decode outcome and the 18 typed fields to a record DataFrame.
 
     Columns added: ``line`` (the payload as text), ``outcome`` (``valid``,
     ``not_utf8``, ``header``, ``wrong_field_count`` or ``bad_number``), and one
     column per session field, typed INT, FLOAT or STRING and NULL unless the
-    record is valid. ``timestamp`` and ``is_live`` stay text.
+    record is valid. ``timestamp`` and ``is_live`` stay text. The fields are
+    extracted once per row, in one projection above any filter.
     """
-    text = F.col(data_col).cast("string")
-    with_line = df.withColumn("line", text).withColumn(
-        "_utf8", F.is_valid_utf8(F.col("line"))
-    )
-    shaped = with_line.withColumn(
-        "_shape", F.col("_utf8") & F.col("line").rlike(LINE_PATTERN)
-    ).withColumn(
-        "_fields",
-        F.when(F.col("_shape"), split_csv_line(F.col("line"))),
+    with_outcome = df.withColumn("line", F.col(data_col).cast("string")).withColumn(
+        "outcome", record_outcome(F.col("line"))
     )
-    field = {name: F.get(F.col("_fields"), i) for i, name in enumerate(VIEWERSHIP_COLUMNS)}
-    is_header = F.col("_fields") == F.array(*[F.lit(n) for n in VIEWERSHIP_COLUMNS])
-    numbers_ok = F.lit(True)
-    for name in INTEGER_FIELDS:
-        numbers_ok = numbers_ok & F.coalesce(field[name].rlike(INTEGER_PATTERN), F.lit(True))
-    for name in DECIMAL_FIELDS:
-        numbers_ok = numbers_ok & F.coalesce(field[name].rlike(DECIMAL_PATTERN), F.lit(True))
-    outcome = (
-        F.when(~F.col("_utf8"), F.lit(NOT_UTF8))
-        .when(~F.col("_shape"), F.lit(WRONG_FIELD_COUNT))
-        .when(is_header, F.lit(HEADER))
-        .when(~numbers_ok, F.lit(BAD_NUMBER))
-        .otherwise(F.lit(VALID))
+    with_fields = with_outcome.withColumn(
+        "_fields", F.when(F.col("outcome") == VALID, split_csv_line(F.col("line")))
     )
-    with_outcome = shaped.withColumn("outcome", outcome)
     typed = {}
-    for name, dtype in VIEWERSHIP_FIELDS:
-        value = F.get(F.col("_fields"), VIEWERSHIP_COLUMNS.index(name))
+    for i, (name, dtype) in enumerate(VIEWERSHIP_FIELDS):
+        value = F.get(F.col("_fields"), i)
         if not isinstance(dtype, T.StringType):
             value = value.try_cast(dtype)
-        typed[name] = F.when(F.col("outcome") == VALID, value)
-    return with_outcome.withColumns(typed).drop("_utf8", "_shape", "_fields")
+        typed[name] = value
+    return with_fields.withColumns(typed).drop("_fields")
 
 
 def valid_sessions(df: DataFrame, data_col: str = "data") -> DataFrame:

@@ -63,3 +63,17 @@ class MediaTables:
         if name in MEDIA_TABLES:
             return read_table(self.spark, self.data_dir, name)
         raise AttributeError(name)
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a frame over all cores when it arrives in fewer partitions.
+
+    A small input stored as one row group is read by one task; CPU-heavy
+    per-row work (such as record decoding) then runs on one core. Large
+    inputs already have at least as many partitions as cores and are
+    returned unchanged, without a shuffle.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
