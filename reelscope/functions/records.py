@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from reelscope.schemas import VIEWERSHIP_COLUMNS, VIEWERSHIP_FIELDS
+from reelscope.schemas import VIEWERSHIP_COLUMNS, VIEWERSHIP_FIELDS, VIEWERSHIP_SCHEMA
 
 # One CSV field: a quoted field (inner quotes doubled) or a bare field with no
 # comma, quote or line break. Possessive quantifiers keep matching linear.
@@ -123,28 +123,88 @@ def valid_sessions(df: DataFrame, data_col: str = "data") -> DataFrame:
     return decode_records(df, data_col).where(F.col("outcome") == VALID)
 
 
-def _csv_field(c: Column) -> Column:
+def plain_decimal_text(c: Column) -> Column:
+    """A FLOAT or DOUBLE as its shortest digits in plain (non-exponent) notation.
+
+    Spark writes the shortest digits that read back as the same value, but
+    switches to exponent form (``1.0E-5``) outside [1e-3, 1e7). The digits
+    of that form are shifted by the exponent as text, so no digit is lost
+    (``1.4E-45`` becomes ``0.0000...14``).
+    """
     text = c.cast("string")
+    pattern = r"^(-?)([0-9])\.([0-9]*?)0*E(-?[0-9]+)$"
+    sign = F.regexp_extract(text, pattern, 1)
+    lead = F.regexp_extract(text, pattern, 2)
+    frac = F.regexp_extract(text, pattern, 3)
+    exp = F.regexp_extract(text, pattern, 4).try_cast("int")
+    digits = F.concat(lead, frac)
+    small = F.concat(sign, F.lit("0."), F.repeat(F.lit("0"), -exp - 1), digits)
+    whole = F.concat(digits, F.repeat(F.lit("0"), F.greatest(exp - F.length(frac), F.lit(0))))
+    big_int = F.substring(whole, F.lit(1), exp + 1)
+    big_frac = F.substring(whole, exp + 2, F.lit(1000))
+    big = F.concat(sign, big_int, F.lit("."), F.when(big_frac == "", F.lit("0")).otherwise(big_frac))
+    plain = F.when(exp < 0, small).otherwise(big)
+    return F.when(text.contains("E"), plain).otherwise(text)
+
+
+def _csv_field(c: Column, dtype: T.DataType | None = None) -> Column:
+    if isinstance(dtype, (T.FloatType, T.DoubleType)):
+        text = plain_decimal_text(c)
+    else:
+        text = c.cast("string")
     quoted = F.concat(F.lit('"'), F.replace(text, F.lit('"'), F.lit('""')), F.lit('"'))
     return F.coalesce(F.when(text.rlike('[,"\r\n]'), quoted).otherwise(text), F.lit(""))
 
 
-def csv_line(columns: list[str]) -> Column:
+def csv_line(columns: list[str], schema: T.StructType | None = None) -> Column:
     """One CSV line of the columns, quoting only where needed; NULL is empty.
 
-    Integers render as plain digits and FLOAT values as the shortest decimal
-    text that reads back as the same FLOAT.
+    Integers render as plain digits and, given the ``schema``, FLOAT values
+    as the shortest plain decimal text that reads back as the same FLOAT
+    (the session schema is assumed when none is given).
     """
-    return F.concat_ws(",", *[_csv_field(F.col(c)) for c in columns])
+    types = {f.name: f.dataType for f in (schema or VIEWERSHIP_SCHEMA).fields}
+    return F.concat_ws(",", *[_csv_field(F.col(c), types.get(c)) for c in columns])
 
 
 def encode_csv_records(df: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """Each row as the UTF-8 bytes of one CSV line, in column ``data``."""
     cols = columns or VIEWERSHIP_COLUMNS
-    return df.select(csv_line(cols).cast("binary").alias("data"))
+    return df.select(csv_line(cols, df.schema).cast("binary").alias("data"))
 
 
 def partition_key(c: str | Column = "session_id") -> Column:
     """The stream partition key: the session id, or ``default`` when empty."""
     col = F.col(c) if isinstance(c, str) else c
     return F.coalesce(F.nullif(col, F.lit("")), F.lit("default"))
+
+
+def decode_payload(df: DataFrame, col: str = "data", out: str = "line") -> DataFrame:
+    """The payload bytes as UTF-8 text."""
+    return df.withColumn(out, F.col(col).cast("string"))
+
+
+def split_fields(df: DataFrame, col: str = "line", sep: str = ",", out: str = "fields") -> DataFrame:
+    """Split on every separator, keeping empty fields and ignoring quotes.
+
+    This is the simple mode for payloads known to hold no quoted separator;
+    ``decode_records`` handles quoting.
+    """
+    return df.withColumn(out, F.split(F.col(col), sep, -1))
+
+
+def project_fields(df: DataFrame, array_col: str, schema: T.StructType) -> DataFrame:
+    """Array positions 0..n-1 as named columns; a missing position is NULL."""
+    return df.select(*[F.get(F.col(array_col), i).alias(f.name) for i, f in enumerate(schema.fields)])
+
+
+def cast_numeric(df: DataFrame, types: dict[str, str]) -> DataFrame:
+    """Cast columns to INT, FLOAT or DOUBLE; text that is not a number is NULL."""
+    return df.withColumns({name: F.col(name).try_cast(t) for name, t in types.items()})
+
+
+def session_revenue(ads: str | Column, rate: str | Column) -> Column:
+    """Ads watched times a per-ad rate, rounded to 2 decimals, as DOUBLE."""
+    a = F.col(ads) if isinstance(ads, str) else ads
+    r = F.col(rate) if isinstance(rate, str) else rate
+    return F.round(a.cast("decimal(10,0)") * r.cast("decimal(18,6)"), 2).cast("double")
