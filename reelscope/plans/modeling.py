@@ -204,47 +204,48 @@ def corrected_daily_revenue(raw: DataFrame, updates: DataFrame) -> DataFrame:
     )
 
 
-def daily_revenue_forecast_of(raw: DataFrame, updates: DataFrame, horizon: int = 7) -> DataFrame:
-    """Per channel, a linear trend plus day-of-week effect, ``horizon`` days ahead.
-
-    The trend is fitted with the ``regr_slope``/``regr_intercept``
-    aggregates and the weekly effect is the mean residual per weekday, all
-    as grouped aggregations; ``lower``/``upper`` are +-1.96 residual
-    standard deviations.
+def daily_revenue_forecast_of(
+    raw: DataFrame, updates: DataFrame, horizon: int = 7, shrink: float = 4.0, trend_weight: float = 0.0
+) -> DataFrame:
+    """Per channel, its daily level plus a shrunk day-of-week effect, ``horizon`` days ahead.
+
+    The level is the channel's mean corrected daily revenue; each weekday's
+    mean deviation from it is shrunk towards 0 by n / (n + ``shrink``) for
+    n observed days, since a few weeks of data give noisy weekday means. A
+    linear trend (``regr_slope``) can be blended in with ``trend_weight``.
+    Everything is a grouped aggregation; ``lower``/``upper`` are +-1.96
+    residual standard deviations.
     """
     daily = corrected_daily_revenue(raw, updates)
     origin = F.to_date(F.lit("1970-01-01"))
     x = F.datediff("date", origin).cast("double")
     fit = daily.groupBy("channel_id").agg(
-        F.regr_slope("revenue", x).alias("_b"),
-        F.regr_intercept("revenue", x).alias("_a"),
         F.avg("revenue").alias("_mean"),
-        F.max("date").alias("_last"),
+        F.coalesce(F.regr_slope("revenue", x), F.lit(0.0)).alias("_b"),
+        F.avg(x).alias("_xbar"),
     )
-    resid = daily.join(fit, "channel_id").withColumn(
-        "_res", F.col("revenue") - F.coalesce(F.col("_a") + F.col("_b") * x, F.col("_mean"))
+    dev = daily.join(fit, "channel_id").withColumn("_dev", F.col("revenue") - F.col("_mean"))
+    weekly = dev.groupBy("channel_id", F.dayofweek("date").alias("_dow")).agg(
+        (F.sum("_dev") / (F.count(F.lit(1)) + F.lit(shrink))).alias("_season")
     )
-    weekly = resid.groupBy("channel_id", F.dayofweek("date").alias("_dow")).agg(F.avg("_res").alias("_season"))
-    spread = resid.groupBy("channel_id").agg(F.coalesce(F.stddev_samp("_res"), F.lit(0.0)).alias("_sd"))
+    spread = dev.groupBy("channel_id").agg(F.coalesce(F.stddev_samp("_dev"), F.lit(0.0)).alias("_sd"))
     last_day = daily.agg(F.max("date")).first()[0]
     days = [F.date_add(F.lit(last_day), i) for i in range(1, horizon + 1)]
-    future = fit.select("channel_id", "_a", "_b", "_mean", F.explode(F.array(*days)).alias("date"))
+    future = fit.select("channel_id", "_mean", "_b", "_xbar", F.explode(F.array(*days)).alias("date"))
     fx = F.datediff("date", origin).cast("double")
-    pred = (
+    joined = (
         future.join(weekly, (future["channel_id"] == weekly["channel_id"]) & (F.dayofweek(future["date"]) == weekly["_dow"]), "left")
         .drop(weekly["channel_id"])
         .join(spread, "channel_id", "left")
-        .withColumn(
-            "forecast_revenue",
-            F.greatest(F.coalesce(F.col("_a") + F.col("_b") * fx, F.col("_mean")) + F.coalesce(F.col("_season"), F.lit(0.0)), F.lit(0.0)),
-        )
     )
+    level = F.col("_mean") + F.lit(trend_weight) * F.col("_b") * (fx - F.col("_xbar"))
+    pred = joined.withColumn("_f", F.greatest(level + F.coalesce(F.col("_season"), F.lit(0.0)), F.lit(0.0)))
     return pred.select(
         "channel_id",
         "date",
-        F.round("forecast_revenue", 2).alias("forecast_revenue"),
-        F.round(F.greatest(F.col("forecast_revenue") - 1.96 * F.col("_sd"), F.lit(0.0)), 2).alias("lower"),
-        F.round(F.col("forecast_revenue") + 1.96 * F.col("_sd"), 2).alias("upper"),
+        F.round("_f", 2).alias("forecast_revenue"),
+        F.round(F.greatest(F.col("_f") - 1.96 * F.col("_sd"), F.lit(0.0)), 2).alias("lower"),
+        F.round(F.col("_f") + 1.96 * F.col("_sd"), 2).alias("upper"),
     )
 
 

@@ -90,3 +90,26 @@ def test_recommendations_are_unseen_and_ten_per_viewer(spark):
     assert recs.join(seen, ["user_id", "show_name"]).count() == 0
     per_user = {r.user_id: r.n for r in recs.groupBy("user_id").agg(F.count(F.lit(1)).alias("n")).collect()}
     assert set(per_user.values()) == {10}
+
+
+def test_forecast_holds_up_on_held_out_days(spark):
+    from reelscope.operators import revenue as R
+    from reelscope.plans.modeling import daily_revenue_forecast_of
+
+    raw = spark.read.parquet(f"{data_dir('sf0.01')}/ad_revenue_raw.parquet")
+    rows = R.readable_revenue_rows(raw)
+    cut = "2026-03-22"
+    train = rows.where(F.col("date") <= cut).select(
+        "channel_id", "channel_name", F.date_format("date", "yyyy-MM-dd").alias("date"), "ad_revenue"
+    )
+    no_updates = spark.createDataFrame([], "file_name string, file_time timestamp, channel_id string, channel_name string, date string, ad_revenue double")
+    forecast = daily_revenue_forecast_of(train, no_updates)
+    truth = R.daily_revenue(raw).where(F.col("date") > cut)
+    level = R.daily_revenue(train).groupBy("channel_id").agg(F.avg("revenue").alias("naive"))
+    scored = forecast.join(truth, ["channel_id", "date"]).join(level, "channel_id")
+    err = scored.agg(
+        F.avg(F.abs(F.col("forecast_revenue") - F.col("revenue"))).alias("model"),
+        F.avg(F.abs(F.col("naive") - F.col("revenue"))).alias("naive"),
+    ).first()
+    assert err.model <= 1.05 * err.naive
+    assert forecast.select("date").distinct().count() == 7
