@@ -13,21 +13,27 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelscope.config import ensure_checkpoint_dir
+from reelscope.operators.joins import BROADCAST_ROW_LIMIT
 
-CHECKPOINT_EVERY = 5
 
 
 def pagerank(
     edges: DataFrame,
     damping: float = 0.85,
-    tol: float = 1e-10,
+    tol: float = 1e-9,
     max_iter: int = 300,
 ) -> DataFrame:
     """PageRank of a weighted directed graph given as (src, dst, weight).
 
     Nodes are those on any edge. A node without out-edges spreads its rank
-    evenly over all nodes. Iterates until the L1 change is below ``tol``;
-    returns (node, pagerank) with ranks summing to 1.
+    evenly over all nodes. Iterates until the L1 change is below ``tol``
+    (the remaining error is then below about 6 x ``tol``); returns
+    (node, pagerank) with ranks summing to 1.
+
+    Each iteration writes the new ranks to the checkpoint folder, and a
+    single aggregate over them returns both the change from the previous
+    ranks and the rank mass on dangling nodes that the next iteration
+    spreads. Only these two numbers reach the driver.
     """
     spark = edges.sparkSession
     ensure_checkpoint_dir(spark)
@@ -46,36 +52,50 @@ def pagerank(
         .select("node", F.coalesce("dangling", F.lit(True)).alias("dangling"))
         .checkpoint()
     )
-    n = nodes.count()
+    stats = nodes.agg(F.count(F.lit(1)).alias("n"), F.count_if("dangling").alias("d")).first()
+    n = stats["n"]
     if n == 0:
         return nodes.select("node", F.lit(0.0).alias("pagerank"))
     ranks = nodes.withColumn("pagerank", F.lit(1.0 / n)).checkpoint()
+    dangling_mass = stats["d"] / n
     base = (1.0 - damping) / n
-    for i in range(1, max_iter + 1):
-        dangling_mass = ranks.where("dangling").agg(F.sum("pagerank")).first()[0] or 0.0
+    # The node count is known; below the broadcast limit the rank vector is
+    # sent to every task, leaving one shuffle (the sum by target) per iteration.
+    small = n <= BROADCAST_ROW_LIMIT
+
+    def side(df: DataFrame) -> DataFrame:
+        return F.broadcast(df) if small else df
+
+    for _ in range(max_iter):
         contrib = (
-            links.join(ranks.select(F.col("node").alias("src"), "pagerank"), "src")
+            links.join(side(ranks.select(F.col("node").alias("src"), "pagerank")), "src")
             .groupBy(F.col("dst").alias("node"))
             .agg(F.sum(F.col("p") * F.col("pagerank")).alias("_in"))
         )
-        new = nodes.join(contrib, "node", "left").select(
-            "node",
-            "dangling",
-            (
-                F.lit(base)
-                + F.lit(damping) * F.coalesce(F.col("_in"), F.lit(0.0))
-                + F.lit(damping * dangling_mass / n)
-            ).alias("pagerank"),
-        )
-        new = new.checkpoint() if i % CHECKPOINT_EVERY == 0 else new.persist()
-        delta = (
-            new.join(ranks.select("node", F.col("pagerank").alias("_old")), "node")
-            .agg(F.sum(F.abs(F.col("pagerank") - F.col("_old"))))
-            .first()[0]
+        new = (
+            ranks.select("node", "dangling", F.col("pagerank").alias("_old"))
+            .join(contrib, "node", "left")
+            .select(
+                "node",
+                "dangling",
+                (
+                    F.lit(base)
+                    + F.lit(damping) * F.coalesce(F.col("_in"), F.lit(0.0))
+                    + F.lit(damping * dangling_mass / n)
+                ).alias("pagerank"),
+                "_old",
+            )
         )
-        ranks.unpersist()
-        ranks = new
-        if delta is not None and delta < tol:
+        # The new ranks refer to the old ones twice (contributions and change),
+        # so the lineage is cut every iteration to keep the plan from growing.
+        new = new.checkpoint()
+        summary = new.agg(
+            F.sum(F.abs(F.col("pagerank") - F.col("_old"))).alias("delta"),
+            F.sum(F.when(F.col("dangling"), F.col("pagerank")).otherwise(F.lit(0.0))).alias("dangling"),
+        ).first()
+        ranks = new.drop("_old")
+        dangling_mass = summary["dangling"] or 0.0
+        if summary["delta"] is not None and summary["delta"] < tol:
             break
     return ranks.select("node", "pagerank")
 

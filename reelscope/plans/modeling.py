@@ -11,7 +11,7 @@ from __future__ import annotations
 import logging
 
 from pyspark.ml import Pipeline
-from pyspark.ml.classification import GBTClassifier
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import OneHotEncoder, StandardScaler, StringIndexer, VectorAssembler
@@ -103,10 +103,12 @@ def viewer_co_viewing_communities(spark: SparkSession, data_dir: str) -> DataFra
 def show_recommendations_of(logs: DataFrame, k: int = 10, rank: int = 16, seed: int = 3) -> DataFrame:
     """Ten unseen shows per viewer from implicit-feedback ALS on watch minutes.
 
-    ALS scores every (viewer, show) in blocks and keeps a bounded top list
-    per viewer. Asking each viewer for ``k`` plus the largest number of
-    shows any viewer has seen guarantees ``k`` unseen shows remain after
-    the seen ones are removed.
+    ALS scores (viewer, show) pairs in blocks and keeps a bounded top list
+    per viewer. A viewer who has seen ``s`` shows needs ``k + s``
+    candidates for ``k`` unseen ones to remain, so viewers are grouped by
+    the next power of two of ``k + s`` and each group is asked for that many:
+    every viewer gets at most twice what it needs, and one heavy viewer does
+    not enlarge everybody's list.
     """
     ensure_checkpoint_dir(logs.sparkSession)
     minutes = (
@@ -121,16 +123,24 @@ def show_recommendations_of(logs: DataFrame, k: int = 10, rank: int = 16, seed:
         minutes.join(users, "user_id")
         .join(shows, "show_name")
         .select(F.col("_u").cast("int").alias("_u"), F.col("_s").cast("int").alias("_s"), F.log1p("minutes").alias("_r"))
+        .checkpoint()
     )
     als = ALS(
         userCol="_u", itemCol="_s", ratingCol="_r", implicitPrefs=True, rank=rank, maxIter=10, regParam=0.05,
         alpha=10.0, seed=seed, coldStartStrategy="drop", checkpointInterval=5,
     )
     model = als.fit(rated)
-    most_seen = rated.groupBy("_u").count().agg(F.max("count")).first()[0] or 0
-    candidates = model.recommendForAllUsers(k + int(most_seen)).select(
-        "_u", F.explode("recommendations").alias("_rec")
-    ).select("_u", F.col("_rec._s").alias("_s"), F.col("_rec.rating").alias("score"))
+    need = rated.groupBy("_u").agg((F.count(F.lit(1)) + F.lit(k)).alias("_need"))
+    tiered = need.withColumn("_tier", F.pow(F.lit(2), F.ceil(F.log2("_need"))).cast("int")).persist()
+    tiers = [r[0] for r in tiered.select("_tier").distinct().collect()]  # a few powers of two
+    candidates = None
+    for size in sorted(tiers):
+        users_in_tier = tiered.where(F.col("_tier") == size).select("_u")
+        recs = model.recommendForUserSubset(users_in_tier, size).select(
+            "_u", F.explode("recommendations").alias("_rec")
+        )
+        candidates = recs if candidates is None else candidates.unionByName(recs)
+    candidates = candidates.select("_u", F.col("_rec._s").alias("_s"), F.col("_rec.rating").alias("score"))
     unseen = candidates.join(rated.select("_u", "_s"), ["_u", "_s"], "left_anti")
     w = Window.partitionBy("_u").orderBy(F.desc("score"), F.asc("_s"))
     top = unseen.withColumn("rank", F.row_number().over(w).cast("int")).where(F.col("rank") <= k)
@@ -146,8 +156,10 @@ def show_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # --- completion classifier --------------------------------------------------
 
-CATEGORICAL = ["device", "platform", "is_live", "subscription_type"]
-NUMERIC = ["buffer_count", "duration_minutes", "ads_watched", "hour"]
+# Hour of day and buffering level enter as categories (completion is not
+# linear in either); duration and ads watched as numbers.
+CATEGORICAL = ["device", "platform", "is_live", "subscription_type", "hour_of_day", "buffering"]
+NUMERIC = ["duration_minutes", "ads_watched"]
 
 
 def completion_features(logs: DataFrame) -> DataFrame:
@@ -157,18 +169,19 @@ def completion_features(logs: DataFrame) -> DataFrame:
         (F.col("completion_percentage") >= 90).alias("label"),
         *[F.col(c) for c in ("device", "platform", "subscription_type")],
         F.lower(F.trim("is_live")).alias("is_live"),
-        *[F.coalesce(F.col(c).cast("double"), F.lit(-1.0)).alias(c) for c in NUMERIC if c != "hour"],
-        F.coalesce(F.hour("session_time").cast("double"), F.lit(-1.0)).alias("hour"),
+        F.hour("session_time").cast("string").alias("hour_of_day"),
+        F.col("buffer_count").cast("string").alias("buffering"),
+        *[F.coalesce(F.col(c).cast("double"), F.lit(-1.0)).alias(c) for c in NUMERIC],
         F.col("session_id").rlike("[01]$").alias("_test"),
     )
 
 
 def completion_pipeline() -> Pipeline:
-    indexers = [StringIndexer(inputCol=c, outputCol=f"_{c}_i", handleInvalid="keep") for c in CATEGORICAL]
+    indexer = StringIndexer(inputCols=CATEGORICAL, outputCols=[f"_{c}_i" for c in CATEGORICAL], handleInvalid="keep")
     encoder = OneHotEncoder(inputCols=[f"_{c}_i" for c in CATEGORICAL], outputCols=[f"_{c}_v" for c in CATEGORICAL])
     assembler = VectorAssembler(inputCols=[f"_{c}_v" for c in CATEGORICAL] + NUMERIC, outputCol="_x")
-    gbt = GBTClassifier(featuresCol="_x", labelCol="_y", maxIter=40, maxDepth=4, seed=5)
-    return Pipeline(stages=[*indexers, encoder, assembler, gbt])
+    model = LogisticRegression(featuresCol="_x", labelCol="_y", maxIter=100, regParam=0.001)
+    return Pipeline(stages=[indexer, encoder, assembler, model])
 
 
 def completion_classifier_of(logs: DataFrame) -> tuple[DataFrame, float]:
@@ -177,7 +190,8 @@ def completion_classifier_of(logs: DataFrame) -> tuple[DataFrame, float]:
     Returns (session_id, label, probability) for the test sessions and the
     test area under the ROC curve.
     """
-    feats = completion_features(logs).withColumn("_y", F.col("label").cast("double"))
+    ensure_checkpoint_dir(logs.sparkSession)
+    feats = completion_features(logs).withColumn("_y", F.col("label").cast("double")).checkpoint()
     train = feats.where(~F.col("_test"))
     test = feats.where(F.col("_test"))
     model = completion_pipeline().fit(train)
