@@ -72,8 +72,8 @@ def checkpoint_root(spark: SparkSession) -> str:
         raise RuntimeError(
             f"set {CHECKPOINT_DIR_KEY} to a folder shared by all executors"
         )
+    # The session setting cannot change at run time; the context's folder can.
     root = tempfile.mkdtemp(prefix="reelscope-")
-    spark.conf.set(CHECKPOINT_DIR_KEY, root)
     spark.sparkContext.setCheckpointDir(root)
     return root
 
