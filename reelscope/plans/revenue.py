@@ -29,7 +29,7 @@ daily AS (SELECT channel_id, day, max(ad_revenue) AS revenue FROM readable
 """
 
 UPDATES_SQL = f"""
-, ud AS (SELECT DISTINCT file_name, file_time, channel_id, channel_name,
+, ud AS (SELECT DISTINCT file_name, timezone('UTC', file_time) AS file_time, channel_id, channel_name,
                 {REVENUE_DATE_SQL} AS day, ad_revenue
          FROM ad_revenue_updates WHERE channel_id IS NOT NULL AND {REVENUE_DATE_SQL} IS NOT NULL),
 ranked AS (SELECT *, rank() OVER (PARTITION BY channel_id, day ORDER BY file_time DESC, file_name DESC) AS r,
