@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 from reelscope.operators.conform import distinct_channels
 from reelscope.functions.profiles import UNKNOWN
 
-# Largest dimension, in rows, that is broadcast to every task. Above it the
+# Largest dimension, in rows, that is broadcast to every task (at about 100
+# bytes a row, some 25 MB per executor). Above it the
 # join is a shuffle join, which adaptive execution may still turn into a
 # broadcast once it has measured the side, and which splits skewed keys.
-BROADCAST_ROW_LIMIT = 2_000_000
+BROADCAST_ROW_LIMIT = 250_000
 
 
 def broadcast_if_small(dim: DataFrame, row_limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
