@@ -83,14 +83,17 @@ def record_outcome(line: Column) -> Column:
 
     The tests read the line directly rather than the extracted fields, so
     when Catalyst pushes a filter on the outcome below the projection that
-    extracts fields, the filter stays a few regular-expression matches.
+    extracts fields, the filter stays a few regular-expression matches. A
+    valid line is recognised by one match of the numbers-constrained line
+    pattern (a header never matches it: its numeric fields hold names); the
+    other tests only run to name what is wrong with an invalid line.
     """
     return (
         F.when(~F.is_valid_utf8(line), F.lit(NOT_UTF8))
+        .when(line.rlike(NUMBERS_LINE_PATTERN), F.lit(VALID))
         .when(~line.rlike(LINE_PATTERN), F.lit(WRONG_FIELD_COUNT))
         .when(line.rlike(HEADER_LINE_PATTERN), F.lit(HEADER))
-        .when(~line.rlike(NUMBERS_LINE_PATTERN), F.lit(BAD_NUMBER))
-        .otherwise(F.lit(VALID))
+        .otherwise(F.lit(BAD_NUMBER))
     )
 
 
