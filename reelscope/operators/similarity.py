@@ -14,7 +14,6 @@ block pair and is spread over all of them.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd

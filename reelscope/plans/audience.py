@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from reelscope.config import ensure_checkpoint_dir
 from reelscope.functions import measures as M
-from reelscope.functions.profiles import UNKNOWN
 from reelscope.functions.times import parse_live_flag
 from reelscope.operators.joins import broadcast_if_small, channel_attributes, with_channel_attributes
 from reelscope.plans.common import MONEY_SUM_SQL, SESSION_TIME_SQL, ranked_top, with_session_time
