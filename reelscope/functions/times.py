@@ -49,7 +49,7 @@ def format_datetimes(df: DataFrame, formats: dict[str, str]) -> DataFrame:
     return df.withColumns({name: F.date_format(name, fmt) for name, fmt in formats.items()})
 
 
-def parse_live_flag(c: str | Column = "is_live") -> Column:
-    """``true``/``false`` in any case, after trimming, as BOOLEAN; else NULL."""
-    text = F.lower(F.trim(_col(c)))
+def parse_live_flag(c: str | Column = "is_live", trim: bool = True) -> Column:
+    """``true``/``false`` in any case (after trimming, unless ``trim`` is off) as BOOLEAN; else NULL."""
+    text = F.lower(F.trim(_col(c)) if trim else _col(c))
     return F.when(text == "true", F.lit(True)).when(text == "false", F.lit(False))
