@@ -16,8 +16,9 @@ from reelscope.operators.sketches import heavy_hitters
 from reelscope.plans.common import ranked_top, with_session_time
 from reelscope.sources.tables import MediaTables
 
-# Relative standard error of the distinct-viewer estimate.
-VIEWER_RSD = 0.05
+# Relative standard error of the distinct-viewer estimate: 2%, so the 15% bound
+# every estimate must meet is more than seven standard errors away.
+VIEWER_RSD = 0.02
 # Rank accuracy of the percentile summary (1 / accuracy of the rows).
 PERCENTILE_ACCURACY = 10_000
 # Counters per task for the frequent-shows sketch: error below N / 200.
