@@ -52,6 +52,20 @@ def table_location(spark: SparkSession, name: str) -> str:
     return rows[0]["data_type"]
 
 
+# Providers of the built-in file tables; tables of any other provider (a table
+# format with its own catalog) take the native append, overwrite and merge.
+FILE_PROVIDERS = {"parquet", "orc", "csv", "json", "text", "avro", "hive"}
+
+
+def table_provider(spark: SparkSession, name: str) -> str:
+    rows = spark.sql(f"DESCRIBE TABLE EXTENDED {name}").where(F.col("col_name") == "Provider").collect()
+    return rows[0]["data_type"].lower() if rows else "hive"
+
+
+def is_file_table(spark: SparkSession, name: str) -> bool:
+    return table_provider(spark, name) in FILE_PROVIDERS
+
+
 def table_partition_columns(spark: SparkSession, name: str) -> list[str]:
     cols = spark.catalog.listColumns(name)
     return [c.name for c in cols if c.isPartition]
@@ -65,6 +79,9 @@ def table_append(df: DataFrame, name: str) -> int:
     spark = df.sparkSession
     target = spark.table(name)
     conformed = df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in target.schema.fields])
+    if not is_file_table(spark, name):
+        conformed.writeTo(name).append()
+        return conformed.count()
     parts = table_partition_columns(spark, name)
     writer = conformed.write.mode("append")
     if parts:
@@ -84,6 +101,9 @@ def overwrite_partitions(df: DataFrame, name: str) -> None:
     parts = table_partition_columns(spark, name)
     target = spark.table(name)
     ordered = df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in target.schema.fields])
+    if not is_file_table(spark, name):
+        ordered.writeTo(name).overwritePartitions()
+        return
     (
         ordered.repartition(*parts)
         .write.mode("overwrite")
@@ -114,6 +134,9 @@ def merge_into_partitioned(
     partitions are written to a staging folder first, because a job cannot
     read and overwrite the same files, and then swapped in.
     """
+    if not is_file_table(spark, name):
+        merge_into_native(spark, name, winners, ["channel_id", partition_col])
+        return
     dates = [r[0] for r in winners.select(partition_col).distinct().collect()]
     if not dates:
         return
@@ -124,6 +147,15 @@ def merge_into_partitioned(
     overwrite_partitions(staged, name)
 
 
+def merge_into_native(spark: SparkSession, name: str, updates: DataFrame, keys: list[str]) -> None:
+    """``MERGE INTO`` for table formats that support it: matched keys take the
+    update's whole row, new keys are inserted, nothing is deleted."""
+    view = f"_updates_{abs(hash(name)) % 10**8}"
+    updates.createOrReplaceTempView(view)
+    on = " AND ".join(f"t.`{k}` = s.`{k}`" for k in keys)
+    spark.sql(f"MERGE INTO {name} t USING {view} s ON {on} WHEN MATCHED THEN UPDATE SET * WHEN NOT MATCHED THEN INSERT *")
+
+
 def append_with_new_columns(df: DataFrame, name: str) -> int:
     """Append ``df`` by column name after adding the columns the table lacks.
 
