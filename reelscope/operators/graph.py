@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 from reelscope.config import ensure_checkpoint_dir
 from reelscope.operators.joins import BROADCAST_ROW_LIMIT
 
+CHECKPOINT_EVERY = 10
+
 
 
 def pagerank(
@@ -30,20 +32,18 @@ def pagerank(
     (the remaining error is then below about 6 x ``tol``); returns
     (node, pagerank) with ranks summing to 1.
 
-    Each iteration writes the new ranks to the checkpoint folder, and a
-    single aggregate over them returns both the change from the previous
-    ranks and the rank mass on dangling nodes that the next iteration
-    spreads. Only these two numbers reach the driver.
+    Every node also links to itself with weight 0, so one join of the
+    ranks with the links and one aggregation by target give each node both
+    its incoming rank and its previous rank. An iteration is then a single
+    job, whose result is persisted and summarised into two numbers for the
+    driver: the change from the previous ranks and the rank mass on dangling
+    nodes, which the next iteration spreads. Lineage is cut with
+    ``checkpoint()`` every few iterations.
     """
     spark = edges.sparkSession
     ensure_checkpoint_dir(spark)
     edges = edges.groupBy("src", "dst").agg(F.sum("weight").alias("weight"))
     out_weight = edges.groupBy("src").agg(F.sum("weight").alias("_out"))
-    links = (
-        edges.join(out_weight, "src")
-        .select("src", "dst", (F.col("weight") / F.col("_out")).alias("p"))
-        .checkpoint()
-    )
     nodes = (
         edges.select(F.col("src").alias("node"))
         .union(edges.select(F.col("dst").alias("node")))
@@ -52,6 +52,12 @@ def pagerank(
         .select("node", F.coalesce("dangling", F.lit(True)).alias("dangling"))
         .checkpoint()
     )
+    links = (
+        edges.join(out_weight, "src")
+        .select("src", "dst", (F.col("weight") / F.col("_out")).alias("p"), F.lit(False).alias("self"))
+        .unionByName(nodes.select(F.col("node").alias("src"), F.col("node").alias("dst"), F.lit(0.0).alias("p"), F.lit(True).alias("self")))
+        .checkpoint()
+    )
     stats = nodes.agg(F.count(F.lit(1)).alias("n"), F.count_if("dangling").alias("d")).first()
     n = stats["n"]
     if n == 0:
@@ -62,37 +68,32 @@ def pagerank(
     # The node count is known; below the broadcast limit the rank vector is
     # sent to every task, leaving one shuffle (the sum by target) per iteration.
     small = n <= BROADCAST_ROW_LIMIT
-
-    def side(df: DataFrame) -> DataFrame:
-        return F.broadcast(df) if small else df
-
-    for _ in range(max_iter):
-        contrib = (
-            links.join(side(ranks.select(F.col("node").alias("src"), "pagerank")), "src")
+    previous = None
+    for i in range(1, max_iter + 1):
+        side = ranks.select(F.col("node").alias("src"), "pagerank", "dangling")
+        gathered = (
+            links.join(F.broadcast(side) if small else side, "src")
             .groupBy(F.col("dst").alias("node"))
-            .agg(F.sum(F.col("p") * F.col("pagerank")).alias("_in"))
-        )
-        new = (
-            ranks.select("node", "dangling", F.col("pagerank").alias("_old"))
-            .join(contrib, "node", "left")
-            .select(
-                "node",
-                "dangling",
-                (
-                    F.lit(base)
-                    + F.lit(damping) * F.coalesce(F.col("_in"), F.lit(0.0))
-                    + F.lit(damping * dangling_mass / n)
-                ).alias("pagerank"),
-                "_old",
+            .agg(
+                F.sum(F.col("p") * F.col("pagerank")).alias("_in"),
+                F.max(F.when(F.col("self"), F.col("pagerank"))).alias("_old"),
+                F.max(F.when(F.col("self"), F.col("dangling"))).alias("dangling"),
             )
         )
-        # The new ranks refer to the old ones twice (contributions and change),
-        # so the lineage is cut every iteration to keep the plan from growing.
-        new = new.checkpoint()
+        new = gathered.select(
+            "node",
+            "dangling",
+            (F.lit(base) + F.lit(damping) * F.col("_in") + F.lit(damping * dangling_mass / n)).alias("pagerank"),
+            "_old",
+        )
+        new = new.checkpoint() if i % CHECKPOINT_EVERY == 0 else new.persist()
         summary = new.agg(
             F.sum(F.abs(F.col("pagerank") - F.col("_old"))).alias("delta"),
             F.sum(F.when(F.col("dangling"), F.col("pagerank")).otherwise(F.lit(0.0))).alias("dangling"),
         ).first()
+        if previous is not None:
+            previous.unpersist()
+        previous = new
         ranks = new.drop("_old")
         dangling_mass = summary["dangling"] or 0.0
         if summary["delta"] is not None and summary["delta"] < tol:
