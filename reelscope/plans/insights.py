@@ -120,3 +120,33 @@ p AS (SELECT user_id, max(week) FILTER (WHERE back = 1) AS last_week,
 SELECT user_id, last_week, m4 AS minutes_before, m1 AS minutes_last_week FROM p
 WHERE m4 IS NOT NULL AND m1 < m2 AND m2 < m3 AND m3 < m4
 """
+
+
+def channel_lineup_overlap_of(logs: DataFrame, k: int = 5) -> DataFrame:
+    """For every channel, the ``k`` channels whose audiences overlap it most (Jaccard).
+
+    Uses the same blocked matrix product as show similarity, for bundle
+    pricing: channels that share viewers are candidates for a package.
+    """
+    from reelscope.operators.similarity import top_jaccard
+
+    top = top_jaccard(logs, "user_id", "channel_id", k)
+    return top.select(
+        F.col("item_a").alias("channel_id"), "rank", F.col("item_b").alias("similar_channel"), "jaccard", "shared"
+    )
+
+
+def channel_lineup_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    return channel_lineup_overlap_of(MediaTables(spark, data_dir).viewership_logs)
+
+
+CHANNEL_LINEUP_OVERLAP_SQL = """
+WITH a AS (SELECT DISTINCT channel_id, user_id FROM viewership_logs WHERE channel_id IS NOT NULL AND user_id IS NOT NULL),
+n AS (SELECT channel_id, count(*) AS n FROM a GROUP BY 1),
+s AS (SELECT x.channel_id AS ca, y.channel_id AS cb, count(*) AS shared FROM a x JOIN a y
+      ON x.user_id = y.user_id AND x.channel_id <> y.channel_id GROUP BY 1, 2),
+j AS (SELECT ca, cb, shared, shared::double / (na.n + nb.n - shared) AS jaccard FROM s
+      JOIN n na ON na.channel_id = ca JOIN n nb ON nb.channel_id = cb),
+r AS (SELECT *, row_number() OVER (PARTITION BY ca ORDER BY jaccard DESC, cb) AS rank FROM j)
+SELECT ca AS channel_id, rank::int AS rank, cb AS similar_channel, jaccard, shared FROM r WHERE rank <= 5
+"""
