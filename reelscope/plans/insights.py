@@ -150,3 +150,31 @@ j AS (SELECT ca, cb, shared, shared::double / (na.n + nb.n - shared) AS jaccard
 r AS (SELECT *, row_number() OVER (PARTITION BY ca ORDER BY jaccard DESC, cb) AS rank FROM j)
 SELECT ca AS channel_id, rank::int AS rank, cb AS similar_channel, jaccard, shared FROM r WHERE rank <= 5
 """
+
+
+FUNNEL_STEPS = (25, 50, 75, 90)
+
+
+def show_completion_funnel_of(logs: DataFrame, steps: tuple[int, ...] = FUNNEL_STEPS) -> DataFrame:
+    """Per show, the share of sessions reaching each completion step, to see where audiences leave.
+
+    Completion is taken at its 2-decimal value; sessions without a
+    completion value are left out of the shares' denominators.
+    """
+    completion = M.cents("completion_percentage")
+    counted = F.count("completion_percentage")
+    return logs.where(F.col("show_name").isNotNull()).groupBy("show_name").agg(
+        F.count(F.lit(1)).alias("sessions"),
+        *[M.share(F.count_if(completion >= step), counted).alias(f"reached_{step}") for step in steps],
+    )
+
+
+def show_completion_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    return show_completion_funnel_of(MediaTables(spark, data_dir).viewership_logs)
+
+
+SHOW_COMPLETION_FUNNEL_SQL = "SELECT show_name, count(*) AS sessions, " + ", ".join(
+    f"count(*) FILTER (WHERE cast(cast(completion_percentage AS double) AS decimal(18,2)) >= {s})::double"
+    f" / nullif(count(completion_percentage), 0) AS reached_{s}"
+    for s in FUNNEL_STEPS
+) + " FROM viewership_logs WHERE show_name IS NOT NULL GROUP BY show_name"
