@@ -42,7 +42,8 @@ def pagerank(
     """
     spark = edges.sparkSession
     ensure_checkpoint_dir(spark)
-    edges = edges.groupBy("src", "dst").agg(F.sum("weight").alias("weight"))
+    # The edge list is usually the end of a long job; it is computed once.
+    edges = edges.groupBy("src", "dst").agg(F.sum("weight").alias("weight")).checkpoint()
     out_weight = edges.groupBy("src").agg(F.sum("weight").alias("_out"))
     nodes = (
         edges.select(F.col("src").alias("node"))
