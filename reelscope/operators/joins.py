@@ -78,11 +78,12 @@ def channel_day_spine(channels: DataFrame, end_date: str, days: int) -> DataFram
     return channels.select("channel_id", F.explode(span).alias("date"))
 
 
-def resolve_channel_ids(logs: DataFrame, channel_metadata: DataFrame) -> DataFrame:
+def resolve_channel_ids(logs: DataFrame, channel_metadata: DataFrame, strict: bool = False) -> DataFrame:
     """Map trimmed channel names of the log to channel ids, flagging misses.
 
     status is ``resolved`` with the id when exactly one channel has the name,
-    ``unknown`` when none and ``ambiguous`` when several.
+    ``unknown`` when none and ``ambiguous`` when several. With ``strict`` a
+    name that does not resolve fails the job instead of being reported.
     """
     names = (
         logs.where(F.col("channel_name").isNotNull())
@@ -97,6 +98,11 @@ def resolve_channel_ids(logs: DataFrame, channel_metadata: DataFrame) -> DataFra
     )
     joined = names.join(candidates, "channel_name", "left")
     n = F.coalesce(F.col("candidates"), F.lit(0).cast("bigint"))
+    if strict:
+        joined = joined.where(
+            F.when(n != 1, F.raise_error(F.concat(F.lit("channel name does not resolve: "), F.col("channel_name"))).cast("boolean"))
+            .otherwise(F.lit(True))
+        )
     return joined.select(
         "channel_name",
         F.when(n == 1, F.col("_id")).alias("channel_id"),

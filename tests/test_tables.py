@@ -125,3 +125,14 @@ def test_append_with_new_columns_reads_old_rows_as_null(spark):
     TB.table_append(spark.createDataFrame([("x",)], "a string"), f"{db}.v")
     TB.append_with_new_columns(spark.createDataFrame([("y", 1.5)], "a string, b float"), f"{db}.v")
     assert sorted((r.a, r.b) for r in spark.table(f"{db}.v").collect()) == [("x", None), ("y", 1.5)]
+
+
+def test_strict_channel_resolution_fails_on_unknown_names(spark):
+    from reelscope.operators.joins import resolve_channel_ids
+
+    logs = spark.createDataFrame([(" One ",), ("Nobody",)], "channel_name string")
+    channels = spark.createDataFrame([("CH1", "One")], "channel_id string, channel_name string")
+    report = {r.channel_name: (r.channel_id, r.status) for r in resolve_channel_ids(logs, channels).collect()}
+    assert report == {"One": ("CH1", "resolved"), "Nobody": (None, "unknown")}
+    with pytest.raises(Exception, match="does not resolve"):
+        resolve_channel_ids(logs, channels, strict=True).collect()
