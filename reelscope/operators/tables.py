@@ -74,21 +74,24 @@ def table_partition_columns(spark: SparkSession, name: str) -> list[str]:
 def table_append(df: DataFrame, name: str) -> int:
     """Append by column name, casting to the table's types; returns rows appended.
 
-    The count is a second pass over the (deterministic) input.
+    The count is the table's row count after the append minus the count
+    before it; counting a Parquet table reads only file footers, so the
+    input is not scanned a second time (one writer is assumed).
     """
     spark = df.sparkSession
     target = spark.table(name)
+    before = target.count()
     conformed = df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in target.schema.fields])
     if not is_file_table(spark, name):
         conformed.writeTo(name).append()
-        return conformed.count()
-    parts = table_partition_columns(spark, name)
-    writer = conformed.write.mode("append")
-    if parts:
-        writer = writer.partitionBy(*parts)
-    writer.saveAsTable(name)
+    else:
+        parts = table_partition_columns(spark, name)
+        writer = conformed.write.mode("append")
+        if parts:
+            writer = writer.partitionBy(*parts)
+        writer.saveAsTable(name)
     spark.catalog.refreshTable(name)
-    return conformed.count()
+    return spark.table(name).count() - before
 
 
 def overwrite_partitions(df: DataFrame, name: str) -> None:
