@@ -236,11 +236,13 @@ def quarantine_bad_revenue_rows(spark: SparkSession, data_dir: str) -> DataFrame
     The loadable rows are written beside it; the quarantine is returned.
     """
     t = MediaTables(spark, data_dir)
-    good, bad = split_revenue_rows(t.ad_revenue_raw, t.channel_metadata)
     work = new_work_dir(spark, "revenue-quarantine")
-    bad.write.mode("overwrite").parquet(f"{work}/quarantine")
-    good.write.mode("overwrite").parquet(f"{work}/accepted")
-    return spark.read.parquet(f"{work}/quarantine")
+    # One pass writes both outputs; the status partition separates them.
+    checked = R.revenue_quality(t.ad_revenue_raw, t.channel_metadata)
+    status = F.when(F.col("reason").isNull(), F.lit("accepted")).otherwise(F.lit("quarantine"))
+    checked.withColumn("status", status).write.mode("overwrite").partitionBy("status").parquet(f"{work}/checked")
+    rows = spark.read.parquet(f"{work}/checked")
+    return rows.where(F.col("status") == "quarantine").select("channel_id", "date", "ad_revenue", "reason")
 
 
 QUARANTINE_BAD_REVENUE_ROWS_SQL = f"""
