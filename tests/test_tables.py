@@ -136,3 +136,17 @@ def test_strict_channel_resolution_fails_on_unknown_names(spark):
     assert report == {"One": ("CH1", "resolved"), "Nobody": (None, "unknown")}
     with pytest.raises(Exception, match="does not resolve"):
         resolve_channel_ids(logs, channels, strict=True).collect()
+
+
+def test_registered_raw_tables_keep_rows_and_infer_types(spark):
+    from reelscope.plans.loading import register_raw_tables
+    from tests.conftest import data_dir
+
+    folder = data_dir("sf0.01")
+    described = register_raw_tables(spark, folder).collect()
+    rows = {r.table_name: r.rows for r in described}
+    for name in ("channel_metadata", "demographics_raw", "ad_revenue_raw"):
+        assert rows[name] == spark.read.parquet(f"{folder}/{name}.parquet").count()
+    types = {(r.table_name, r.column_name): r.data_type for r in described}
+    assert types[("channel_metadata", "launch_year")] == "int"
+    assert types[("ad_revenue_raw", "ad_revenue")] == "double"
