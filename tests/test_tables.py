@@ -150,3 +150,33 @@ def test_registered_raw_tables_keep_rows_and_infer_types(spark):
     types = {(r.table_name, r.column_name): r.data_type for r in described}
     assert types[("channel_metadata", "launch_year")] == "int"
     assert types[("ad_revenue_raw", "ad_revenue")] == "double"
+
+
+def test_csv_export_round_trips_text_forms(spark):
+    import numpy as np
+
+    from reelscope.plans.stream_jobs import export_media_csv
+    from reelscope.schemas import VIEWERSHIP_COLUMNS
+    from tests.conftest import data_dir
+
+    folder = data_dir("sf0.01")
+    logs = spark.read.parquet(f"{folder}/viewership_logs.parquet").select(*VIEWERSHIP_COLUMNS)
+    exported = export_media_csv(spark, folder)
+    assert exported.columns == VIEWERSHIP_COLUMNS
+    assert exported.count() == logs.count()
+    by_id = {}
+    for r in logs.collect():
+        by_id.setdefault(r.session_id, []).append(r)
+    for e in exported.collect():
+        originals = by_id[e.session_id]
+        ok = False
+        for o in originals:
+            same_ints = all((o[c] is None and e[c] is None) or str(o[c]) == e[c] for c in ("duration_minutes", "ads_watched", "buffer_count"))
+            same_floats = all(
+                (o[c] is None and e[c] is None)
+                or (e[c] is not None and "E" not in e[c] and np.float32(float(e[c])) == np.float32(o[c]))
+                for c in ("ad_revenue", "engagement_score", "completion_percentage")
+            )
+            same_text = all(o[c] == e[c] for c in ("show_name", "timestamp", "is_live", "channel_name"))
+            ok = ok or (same_ints and same_floats and same_text)
+        assert ok, e.session_id
