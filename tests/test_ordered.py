@@ -71,3 +71,16 @@ def test_peak_concurrency_matches_brute_force(spark):
         best = max(instants, key=lambda x: (sum(1 for r in mine if r[3] <= x < _end(r)), -x.timestamp()))
         count = sum(1 for r in mine if r[3] <= best < _end(r))
         assert got[k] == (count, best)
+
+
+def test_sequential_ids_are_dense_and_ordered_across_partitions(spark):
+    from reelscope.plans.audience import assign_sequential_ids
+
+    # Made-up titles with mixed case, accents and spaces, in random order.
+    rnd = random.Random(9)
+    names = list({"".join(rnd.choice("abcXYZ é") for _ in range(rnd.randint(1, 8))) for _ in range(3000)})
+    df = spark.createDataFrame([(n,) for n in names], "show string").repartition(7)
+    got = sorted((r.n, r.show) for r in assign_sequential_ids(df, "show", "n").collect())
+    expected = sorted(names, key=lambda s: s.encode("utf-8"))
+    assert [n for n, _ in got] == list(range(1, len(names) + 1))
+    assert [s for _, s in got] == expected
