@@ -180,3 +180,19 @@ def test_csv_export_round_trips_text_forms(spark):
             same_text = all(o[c] == e[c] for c in ("show_name", "timestamp", "is_live", "channel_name"))
             ok = ok or (same_ints and same_floats and same_text)
         assert ok, e.session_id
+
+
+def test_upsert_rewrites_only_dates_with_updates(spark):
+    import glob
+    import os
+
+    work = new_work_dir(spark, "t-untouched")
+    table = create_revenue_table(spark, unique_name("t"), work)
+    TB.table_append(R.conformed_target(_target(spark)), table)
+    untouched = sorted(glob.glob(f"{work}/ad_revenue_daily/date=2026-03-04/*.parquet"))
+    stamps = [os.path.getmtime(f) for f in untouched]
+    only_march_2 = _updates(spark).where(F.col("date").isin("2026-03-02", "02-03-2026"))
+    upsert_corrections(spark, table, only_march_2, work)
+    assert untouched and sorted(glob.glob(f"{work}/ad_revenue_daily/date=2026-03-04/*.parquet")) == untouched
+    assert [os.path.getmtime(f) for f in untouched] == stamps
+    assert _as_map(spark.table(table))[("CH1", D)] is None
