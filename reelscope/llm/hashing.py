@@ -67,6 +67,12 @@ class HashIndex:
             left, step = left[self._slots[at] != left], step + 1
         self._probes = max(step, 1)
 
+    def __getstate__(self):
+        return self.keys
+
+    def __setstate__(self, keys):
+        self.__init__(keys)
+
     def find(self, hashes: np.ndarray) -> np.ndarray:
         """Position of each hash among the keys, -1 where it is absent."""
         if not len(self.keys):
