@@ -30,6 +30,8 @@ BAND_RATIO = 1.3
 SHORT_SEGMENT_COST = 30
 SKETCH_WORDS = 8
 SKETCH = [f"b{i}" for i in range(SKETCH_WORDS)]
+#: Members of each signature that all others are compared with before any two are.
+CENTRES = 2
 #: Ids (8 bytes each) that are broadcast to find their texts.
 BROADCAST_IDS = 2_000_000
 
@@ -204,6 +206,22 @@ def _maybe_similar(a: str, b: str, similarity: Similarity) -> Column:
     return similarity.possible(F.abs(F.col(f"{a}.n") - F.col(f"{b}.n")), sizes) & similarity.possible(differing, sizes)
 
 
+def _pairs_apart(members: DataFrame, centre: int | None, similarity: Similarity) -> DataFrame:
+    """Pairs that share a signature, are not yet in one group and may be similar.
+
+    With a ``centre`` number, only those of each signature's members with one
+    of them, another one for every number; with None, all of them.
+    """
+    a, b = members.alias("a"), members.alias("b")
+    if centre is not None:
+        order = F.xxhash64(F.lit(centre), "class")
+        columns = F.struct("class", "root", "n", *SKETCH)
+        a = members.groupBy("signature").agg(F.min_by(columns, order).alias("of")).select("signature", "of.*").alias("a")
+    ordered = F.col("a.root") < F.col("b.root") if centre is None else F.col("a.root") != F.col("b.root")
+    pairs = a.join(b, (F.col("a.signature") == F.col("b.signature")) & ordered & _maybe_similar("a", "b", similarity))
+    return pairs.select(F.col("a.class").alias("x"), F.col("b.class").alias("y")).distinct()
+
+
 def components(links: DataFrame) -> DataFrame:
     """Connected components of ``links`` (``x``, ``y``): every node with the least node it reaches.
 
@@ -256,16 +274,14 @@ def near_copies(docs: DataFrame, similarity: Similarity = Similarity()) -> DataF
     links = written(_similar_pairs(stars.where(_maybe_similar("a", "b", similarity)).select("x", "y"), sets, similarity), "links")
     roots = components(links)
 
-    members = met.select("signature", F.col("x").alias("class")).union(met.select("signature", "y")).distinct()
-    members = members.join(roots, "class", "left").withColumn("root", F.coalesce("root", "class"))
-    apart = members.groupBy("signature").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low != high")
-    open_members = written(members.join(apart.select("signature"), "signature", "left_semi").join(known, "class"), "open")
-    a, b = open_members.alias("a"), open_members.alias("b")
-    rest = a.join(b, (F.col("a.signature") == F.col("b.signature")) & (F.col("a.root") < F.col("b.root")) & _maybe_similar("a", "b", similarity))
-    rest = rest.select(F.col("a.class").alias("x"), F.col("b.class").alias("y")).distinct()
-    more = written(_similar_pairs(rest, sets, similarity), "links")
-    if not more.isEmpty():
-        roots = components(links.union(more))
+    members = met.select("signature", F.col("x").alias("class")).union(met.select("signature", "y")).distinct().join(known, "class")
+    for centre in range(CENTRES + 1):
+        rooted = members.join(roots, "class", "left").withColumn("root", F.coalesce("root", "class"))
+        apart = rooted.groupBy("signature").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low != high")
+        rest = written(rooted.join(apart.select("signature"), "signature", "left_semi"), "apart")
+        pairs = _pairs_apart(rest, centre if centre < CENTRES else None, similarity)
+        links = written(links.union(_similar_pairs(pairs, sets, similarity)), "links")
+        roots = components(links)
 
     grouped = known.select("class", "doc_id").join(roots, "class", "left").withColumn("root", F.coalesce("root", "class"))
     least = grouped.groupBy("root").agg(F.min("doc_id").alias("component_id"))
