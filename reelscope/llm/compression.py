@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelscope.llm.frames import append_columns, in_fold, text_slices, written
+from reelscope.llm.frames import append_columns, in_fold, most_frequent, text_slices, written
 from reelscope.llm.hashing import HashIndex, SpanHasher, ascii_lower, mix, utf8, words
 from reelscope.sources.tables import read_table
 
@@ -126,12 +126,12 @@ def train_trie(counts: DataFrame, nodes: int = TRIE_NODES) -> ContextTrie:
     """Build the trie from window counts (``key``, ``n``), keeping the most frequent ``nodes``.
 
     A string is at least as frequent as any longer one that ends in it, and
-    shorter strings win ties, so every kept node keeps its suffixes.
+    equal counts stay together, so every kept node keeps its suffixes.
     """
     masks = F.array(*[F.lit((1 << 8 * k) - 1) for k in range(1, ORDER + 2)])
     levels = counts.select(F.posexplode(masks).alias("length", "mask"), "key", "n")
     strings = levels.groupBy("length", F.col("key").bitwiseAND(F.col("mask")).alias("value")).agg(F.sum("n").alias("n"))
-    top = strings.orderBy(F.desc("n"), "length", "value").limit(nodes).toPandas()
+    top = most_frequent(written(strings, "trie"), "n", nodes).toPandas()
     return ContextTrie.build(top["length"].to_numpy(np.int64) + 1, top["value"].to_numpy(np.int64).view(np.uint64), top["n"].to_numpy(np.float64))
 
 
@@ -151,7 +151,7 @@ def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
     vocabulary = counts.where(F.col("kind") == WORD).select("key", "n")
     size = counts.where(F.col("kind") != GRAM).agg(F.coalesce(F.sum("n"), F.lit(0)).alias("tokens"), F.count("*").alias("types")).first()
     texts = counts.where(F.col("kind") == END).agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
-    frequent = vocabulary.orderBy(F.desc("n"), "key").limit(FREQUENT_WORDS).toPandas()
+    frequent = most_frequent(vocabulary, "n", FREQUENT_WORDS).toPandas()
     shared = spark.sparkContext.broadcast((trie, HashIndex(frequent["key"].to_numpy(np.int64).view(np.uint64)), np.log10(frequent["n"].to_numpy(np.float64) + 1)))
 
     def score(column: pa.Array) -> list:

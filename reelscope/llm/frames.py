@@ -82,3 +82,18 @@ def broadcast_up_to(side: DataFrame, rows: int) -> DataFrame:
     skewed keys.
     """
     return F.broadcast(side) if side.count() <= rows else side
+
+
+def most_frequent(counts: DataFrame, n: str, limit: int) -> DataFrame:
+    """The rows of a stored table with the greatest counts ``n``, at most ``limit``.
+
+    Rows of equal counts go or stay together, so no sort is needed: the number
+    of rows of each count tells where to cut.
+    """
+    total, least = 0, None
+    for row in counts.groupBy(n).agg(F.count("*").alias("rows")).orderBy(F.desc(n)).collect():
+        total += row["rows"]
+        if total > limit:
+            break
+        least = row[n]
+    return counts.where(F.col(n) >= least) if least is not None else counts.limit(0)

@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelscope.llm.frames import append_columns, in_fold, text_slices
+from reelscope.llm.frames import append_columns, in_fold, most_frequent, text_slices, written
 from reelscope.llm.hashing import HashIndex, SpanHasher, runs, utf8
 from reelscope.sources.tables import read_table
 
@@ -140,7 +140,7 @@ def train_language_model(
     counts = sample.mapInArrow(_counted, "kind int, hash long, lang string, n long")
     counts = counts.groupBy("kind", "hash", "lang").agg(F.sum("n").alias("n"))
     by_hash = counts.groupBy("kind", "hash").agg(F.collect_list(F.struct("lang", "n")).alias("by_lang"), F.sum("n").alias("total"))
-    top = by_hash.where("total > 1").orderBy(F.desc("total"), "kind", "hash").limit(entries)
+    top = most_frequent(written(by_hash.where("total > 1"), "grams"), "total", entries)
     table = top.select("kind", "hash", F.explode("by_lang").alias("x")).select("kind", "hash", "x.lang", "x.n").toPandas()
     languages = sorted(sizes)
     hashes, place = np.unique(table["hash"].to_numpy(np.int64).view(np.uint64), return_inverse=True)
