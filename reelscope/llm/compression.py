@@ -98,6 +98,8 @@ class ContextTrie:
     def log10_probability(self, windows: np.ndarray) -> np.ndarray:
         """Of the last byte of each window, given the bytes before it."""
         out = np.zeros(len(windows))
+        if not len(self.log_count):
+            return out + self.unseen
         at, before = np.arange(len(windows)), np.full(len(windows), -1)
         for order in range(ORDER, -1, -1):
             here = windows[at]
@@ -131,7 +133,7 @@ def train_trie(counts: DataFrame, nodes: int = TRIE_NODES) -> ContextTrie:
     masks = F.array(*[F.lit((1 << 8 * k) - 1) for k in range(1, ORDER + 2)])
     levels = counts.select(F.posexplode(masks).alias("length", "mask"), "key", "n")
     strings = levels.groupBy("length", F.col("key").bitwiseAND(F.col("mask")).alias("value")).agg(F.sum("n").alias("n"))
-    top = most_frequent(written(strings, "trie"), "n", nodes).toPandas()
+    top = most_frequent(written(strings, "trie"), "n", nodes).toArrow().to_pandas()
     return ContextTrie.build(top["length"].to_numpy(np.int64) + 1, top["value"].to_numpy(np.int64).view(np.uint64), top["n"].to_numpy(np.float64))
 
 
@@ -151,7 +153,7 @@ def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
     vocabulary = counts.where(F.col("kind") == WORD).select("key", "n")
     size = counts.where(F.col("kind") != GRAM).agg(F.coalesce(F.sum("n"), F.lit(0)).alias("tokens"), F.count("*").alias("types")).first()
     texts = counts.where(F.col("kind") == END).agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
-    frequent = most_frequent(vocabulary, "n", FREQUENT_WORDS).toPandas()
+    frequent = most_frequent(vocabulary, "n", FREQUENT_WORDS).toArrow().to_pandas()
     shared = spark.sparkContext.broadcast((trie, HashIndex(frequent["key"].to_numpy(np.int64).view(np.uint64)), np.log10(frequent["n"].to_numpy(np.float64) + 1)))
 
     def score(column: pa.Array) -> list:

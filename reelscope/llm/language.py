@@ -141,7 +141,7 @@ def train_language_model(
     counts = counts.groupBy("kind", "hash", "lang").agg(F.sum("n").alias("n"))
     by_hash = counts.groupBy("kind", "hash").agg(F.collect_list(F.struct("lang", "n")).alias("by_lang"), F.sum("n").alias("total"))
     top = most_frequent(written(by_hash.where("total > 1"), "grams"), "total", entries)
-    table = top.select("kind", "hash", F.explode("by_lang").alias("x")).select("kind", "hash", "x.lang", "x.n").toPandas()
+    table = top.select("kind", "hash", F.explode("by_lang").alias("x")).select("kind", "hash", "x.lang", "x.n").toArrow().to_pandas()
     languages = sorted(sizes)
     hashes, place = np.unique(table["hash"].to_numpy(np.int64).view(np.uint64), return_inverse=True)
     n = np.zeros((len(hashes), len(languages)))

@@ -186,7 +186,7 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, per_class: int = EXAMPLES
         at = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(np.append(at, -1)), pa.array(np.append(total[at], size))], names=["word", "n"])
 
-    counts = docs.select("text").mapInArrow(frequencies, "word long, n long").groupBy("word").agg(F.sum("n").alias("n")).toPandas()
+    counts = docs.select("text").mapInArrow(frequencies, "word long, n long").groupBy("word").agg(F.sum("n").alias("n")).toArrow().to_pandas()
     n = np.zeros(len(index.keys) + 1)
     n[counts["word"]] = counts["n"]
     idf = np.log((1 + n[-1]) / (1 + n[:-1])) + 0.01
