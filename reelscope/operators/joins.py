@@ -21,7 +21,7 @@ def broadcast_if_small(dim: DataFrame, row_limit: int = BROADCAST_ROW_LIMIT) ->
     The row count is one cheap job over a dimension table (Parquet answers it
     from footers). Beyond the limit the side is returned unmarked.
     """
-    n = dim.limit(row_limit + 1).count()
+    n = dim.count()
     return F.broadcast(dim) if n <= row_limit else dim
 
 
