@@ -16,11 +16,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from reelscope.config import ensure_checkpoint_dir, unique_name
+from reelscope.config import ensure_checkpoint_dir
 from reelscope.operators import revenue as R
 from reelscope.operators import tables as TB
 from reelscope.schemas import CORRECTION_SCHEMA
-from reelscope.streaming.common import DEFAULT_TRIGGER, overwrite_batch, start_foreach_batch
+from reelscope.streaming.common import DEFAULT_TRIGGER, batch_folder, overwrite_batch, start_foreach_batch, stored_table
 
 # Columns of one correction CSV file (with a header line).
 CORRECTION_FILE_SCHEMA = T.StructType(
@@ -94,7 +94,16 @@ def load_target(raw: DataFrame, table: str) -> int:
 
 
 def merge_batch(spark: SparkSession, table: str, batch: DataFrame, batch_id: int, work_dir: str) -> None:
-    """Merge one batch of correction rows into the versioned table."""
+    """Merge one batch of correction rows into the versioned table.
+
+    The merged dates are staged under the batch id and marked complete before
+    they replace those of the table. A batch replayed after a stop during the
+    replacement puts the staged dates in place again, without reading the table.
+    """
+    staging, complete = (batch_folder(f"{work_dir}/{name}", batch_id) for name in ("staging", "staged"))
+    if stored_table(spark, complete) is not None:
+        TB.overwrite_partitions(spark.read.parquet(staging), table)
+        return
     accepted, rejected = R.accepted_corrections(batch)
     overwrite_batch(rejected, f"{work_dir}/rejected", batch_id)
     winners = R.winning_corrections(accepted, keep_version=True).drop("versions").checkpoint()
@@ -103,8 +112,8 @@ def merge_batch(spark: SparkSession, table: str, batch: DataFrame, batch_id: int
         return
     target = spark.table(table).where(F.col("date").isin(dates))
     merged = R.merge_versioned(target, winners)
-    staging = f"{work_dir}/staging/{unique_name('b' + str(batch_id))}"
     merged.write.mode("overwrite").partitionBy("date").parquet(staging)
+    winners.select("date").distinct().write.mode("overwrite").parquet(complete)
     TB.overwrite_partitions(spark.read.parquet(staging), table)
 
 

@@ -17,6 +17,7 @@ from reelscope.streaming.corrections import (
     correction_file_stream,
     create_versioned_table,
     load_target,
+    merge_batch,
     merge_corrections_on_arrival,
     revenue_table,
 )
@@ -196,3 +197,24 @@ def test_upsert_rewrites_only_dates_with_updates(spark):
     assert untouched and sorted(glob.glob(f"{work}/ad_revenue_daily/date=2026-03-04/*.parquet")) == untouched
     assert [os.path.getmtime(f) for f in untouched] == stamps
     assert _as_map(spark.table(table))[("CH1", D)] is None
+
+
+def test_a_merge_stopped_during_the_replacement_is_finished_on_replay(spark, monkeypatch):
+    work = new_work_dir(spark, "t-stopped")
+    db = unique_name("t")
+    TB.create_database(spark, db, f"{work}/{db}.db")
+    table = f"{db}.rev"
+    create_versioned_table(spark, table, f"{work}/rev")
+    load_target(_target(spark), table)
+    replace = TB.overwrite_partitions
+
+    def stopped(rows, name):
+        replace(rows.limit(1), name)
+        raise RuntimeError("made-up stop")
+
+    with monkeypatch.context() as patched:
+        patched.setattr(TB, "overwrite_partitions", stopped)
+        with pytest.raises(RuntimeError, match="made-up stop"):
+            merge_batch(spark, table, _updates(spark), 0, work)
+    merge_batch(spark, table, _updates(spark), 0, work)
+    assert _as_map(revenue_table(spark, table)) == EXPECTED
