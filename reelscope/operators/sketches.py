@@ -17,9 +17,8 @@ def _misra_gries(col: str, k: int):
             counts = pdf[col].dropna().value_counts()
             counters = counters.add(counts, fill_value=0)
             if len(counters) > k:
-                cut = counters.nlargest(k + 1).iloc[-1]
-                counters = counters - cut
-                counters = counters[counters > 0]
+                top = counters.nlargest(k + 1)
+                counters = top.iloc[:k] - top.iloc[k]
         yield pd.DataFrame({col: counters.index.astype(str), "estimate": counters.values.astype("int64")})
 
     return summarize
@@ -32,7 +31,9 @@ def heavy_hitters(df: DataFrame, col: str, k: int = 199) -> DataFrame:
     batches; the per-task summaries (at most ``k`` rows each) are then
     summed by value. Every estimate is below the true count by at most
     N / (k + 1), where N is the number of non-NULL values, and any value
-    occurring more than N / (k + 1) times is present.
+    occurring more than N / (k + 1) times is present. Counters that fall to
+    zero stay while there is room, so at least ``k`` values (or all, if there
+    are fewer) are returned even when every value is equally rare.
     """
     schema = T.StructType([T.StructField(col, T.StringType()), T.StructField("estimate", T.LongType())])
     partial = df.select(col).mapInPandas(_misra_gries(col, k), schema)

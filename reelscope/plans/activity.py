@@ -53,9 +53,15 @@ FROM g GROUP BY user_id, vid
 """
 
 
-def channel_switches(logs: DataFrame, gap_seconds: int = VISIT_GAP_SECONDS) -> DataFrame:
-    """Consecutive session pairs of a viewer that change channel within the gap."""
-    timed = _timed_sessions(logs).where(F.col("channel_id").isNotNull())
+def channel_switches(logs: DataFrame, gap_seconds: int = VISIT_GAP_SECONDS, over_unknown: bool = True) -> DataFrame:
+    """Consecutive session pairs of a viewer that change channel within the gap.
+
+    Sessions without a channel are passed over; with ``over_unknown`` false
+    they stand between their neighbours, which then are no pair.
+    """
+    timed = _timed_sessions(logs)
+    if over_unknown:
+        timed = timed.where(F.col("channel_id").isNotNull())
     pairs = consecutive_pairs(
         timed,
         key="user_id",
@@ -69,9 +75,9 @@ def channel_switches(logs: DataFrame, gap_seconds: int = VISIT_GAP_SECONDS) -> D
     )
 
 
-def channel_switch_transitions_of(logs: DataFrame) -> DataFrame:
+def channel_switch_transitions_of(logs: DataFrame, over_unknown: bool = True) -> DataFrame:
     """How often viewers move from one channel to another within a visit."""
-    return channel_switches(logs).groupBy("from_channel", "to_channel").agg(
+    return channel_switches(logs, over_unknown=over_unknown).groupBy("from_channel", "to_channel").agg(
         F.count(F.lit(1)).alias("transitions")
     )
 
@@ -94,7 +100,7 @@ WHERE a IS NOT NULL AND a <> b AND bt <= ae + INTERVAL 30 MINUTE GROUP BY 1, 2
 
 def channel_switch_pagerank_of(logs: DataFrame, damping: float = 0.85) -> DataFrame:
     """PageRank of channels over the weighted graph of channel switches."""
-    edges = channel_switch_transitions_of(logs).select(
+    edges = channel_switch_transitions_of(logs, over_unknown=False).select(
         F.col("from_channel").alias("src"), F.col("to_channel").alias("dst"), F.col("transitions").alias("weight")
     )
     ranks = pagerank(edges, damping=damping)

@@ -82,17 +82,19 @@ def stratified_sample_of(
 ) -> DataFrame:
     """Keep each session independently with its channel's probability.
 
-    A per-row Bernoulli test on ``rand(seed)`` needs no shuffle and no
-    per-channel counts; the same seed over the same input gives the same
-    sample.
+    The random number of a row is a seeded hash of its values and, for equal
+    rows, of its number among them. The same seed thus gives the same sample
+    however the rows are stored or partitioned.
     """
     fractions = fractions if fractions is not None else {DOMINANT_CHANNEL: DOMINANT_FRACTION}
     p = F.lit(default_fraction)
     for channel, f in fractions.items():
         p = F.when(F.col("channel_id") == channel, F.lit(f)).otherwise(p)
-    return logs.where(F.rand(seed) < p).select(
-        "session_id", "user_id", "channel_id", "show_name", "timestamp", "duration_minutes"
-    )
+    columns = ["session_id", "user_id", "channel_id", "show_name", "timestamp", "duration_minutes"]
+    rows = logs.groupBy(*columns).agg(F.count("*").alias("copies"))
+    numbered = rows.select(*columns, F.explode(F.sequence(F.lit(1), "copies")).alias("copy"))
+    uniform = F.pmod(F.xxhash64(F.lit(seed), *columns, "copy"), F.lit(1 << 52)) / float(1 << 52)
+    return numbered.where(uniform < p).select(*columns)
 
 
 def stratified_session_sample(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -63,3 +63,15 @@ def test_sample_is_reproducible_and_within_bound(spark):
         f = 0.002 if channel == "CH000001" else 0.01
         kept = a.where(F.col("channel_id").eqNullSafe(F.lit(channel))).count()
         assert abs(kept - n * f) <= 3 * math.sqrt(n * f * (1 - f)) + 1
+
+
+def test_top_shows_are_found_among_many_equal_ones(spark):
+    logs = spark.range(15_000).select(F.concat(F.lit("show "), F.col("id") % 5_000).alias("show_name"))
+    got = approx.approx_top_shows_of(logs).collect()
+    assert len(got) == 20 and all(abs(r.views_estimate - 3) <= 150 for r in got)
+
+
+def test_sample_does_not_depend_on_the_file_layout(spark):
+    logs = _logs(spark)
+    a, b = (approx.stratified_sample_of(x) for x in (logs, logs.repartition(7, "show_name")))
+    assert a.count() > 0 and a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0

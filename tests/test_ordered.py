@@ -8,6 +8,7 @@ import random
 from pyspark.sql import functions as F
 
 from reelscope.operators.ordered import add_minutes, consecutive_pairs, peak_concurrency, sessionize
+from reelscope.plans.activity import channel_switches
 
 BASE = dt.datetime(2026, 3, 2, 0, 0, 0)
 
@@ -84,3 +85,10 @@ def test_sequential_ids_are_dense_and_ordered_across_partitions(spark):
     expected = sorted(names, key=lambda s: s.encode("utf-8"))
     assert [n for n, _ in got] == list(range(1, len(names) + 1))
     assert [s for _, s in got] == expected
+
+
+def test_a_session_without_a_channel_separates_its_neighbours(spark):
+    rows = [("U", str(i), channel, f"2026-03-02 10:0{i}:00", 1) for i, channel in enumerate(["A", None, "B", "C"])]
+    logs = spark.createDataFrame(rows, "user_id string, session_id string, channel_id string, timestamp string, duration_minutes int")
+    found = {over: {(r.from_channel, r.to_channel) for r in channel_switches(logs, over_unknown=over).collect()} for over in (True, False)}
+    assert found == {True: {("A", "B"), ("B", "C")}, False: {("B", "C")}}
