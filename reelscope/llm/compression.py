@@ -4,6 +4,9 @@ The model is a trie of byte contexts up to five bytes long. A byte is predicted
 in the longest known context; if it is new there, the model pays for an escape
 (as likely as the context has had different bytes) and tries a context one byte
 shorter, leaving out all bytes that the longer one already ruled out.
+
+All counts of the training text take part, as a partitioned table. Tasks hold
+the costs of the most frequent windows; those of all others are joined.
 """
 
 from __future__ import annotations
@@ -23,9 +26,12 @@ from reelscope.sources.tables import read_table
 ORDER = 5
 #: Byte that no UTF-8 text holds; stands before and after every text.
 EDGE = 255
-#: Bounds of what every task holds: trie nodes, and words of known count, most frequent first.
-TRIE_NODES = 1_000_000
+#: Bounds of what every task that scores texts holds, most frequent first. All others are joined.
+FREQUENT_WINDOWS = 1_000_000
 FREQUENT_WORDS = 300_000
+#: The model is dealt out by so many bytes before the predicted one. Shorter contexts go to every
+#: task: their number is bounded by the byte values, not by the corpus.
+DEALT_BY = 3
 GRAM, WORD, END = 0, 1, 2
 
 
@@ -124,17 +130,41 @@ def _key_each(length: np.ndarray, value: np.ndarray) -> np.ndarray:
     return mix(value & mask | (length + 1).astype(np.uint64) << np.uint64(48))
 
 
-def train_trie(counts: DataFrame, nodes: int = TRIE_NODES) -> ContextTrie:
-    """Build the trie from window counts (``key``, ``n``), keeping the most frequent ``nodes``.
+def _short_strings(windows: DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Length, value and count of all byte strings of up to ``DEALT_BY`` bytes in the windows."""
+    ends = windows.groupBy(F.col("key").bitwiseAND((1 << 8 * DEALT_BY) - 1).alias("key")).agg(F.sum("n").alias("n")).toArrow()
+    return _suffixes(ends["key"].to_numpy().view(np.uint64), ends["n"].to_numpy(), range(1, DEALT_BY + 1))
+
+
+def _suffixes(values: np.ndarray, count: np.ndarray, lengths: range) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    found = []
+    for length in lengths:
+        ends, place = np.unique(values & np.uint64((1 << 8 * length) - 1), return_inverse=True)
+        found.append((np.full(len(ends), length), ends, np.bincount(place, count, len(ends))))
+    return tuple(np.concatenate(x) for x in zip(*found))
+
 
-    A string is at least as frequent as any longer one that ends in it, and
-    equal counts stay together, so every kept node keeps its suffixes.
+def window_costs(counts: DataFrame, asked: DataFrame) -> DataFrame:
+    """Log10 probability ``cost`` of the last byte of each window ``key`` of ``asked``.
+
+    ``counts`` has every window of the training text (``key``, ``n``). Windows
+    that share the last ``DEALT_BY`` bytes of context meet in one task, which so
+    has all that follows their longer contexts.
     """
-    masks = F.array(*[F.lit((1 << 8 * k) - 1) for k in range(1, ORDER + 2)])
-    levels = counts.select(F.posexplode(masks).alias("length", "mask"), "key", "n")
-    strings = levels.groupBy("length", F.col("key").bitwiseAND(F.col("mask")).alias("value")).agg(F.sum("n").alias("n"))
-    top = most_frequent(written(strings, "trie"), "n", nodes).toArrow().to_pandas()
-    return ContextTrie.build(top["length"].to_numpy(np.int64) + 1, top["value"].to_numpy(np.int64).view(np.uint64), top["n"].to_numpy(np.float64))
+    short = counts.sparkSession.sparkContext.broadcast(_short_strings(counts))
+
+    def costs(batches):
+        rows = pa.Table.from_batches(batches, pa.schema([("key", pa.int64()), ("n", pa.int64())]))
+        keys, n = rows["key"].to_numpy().view(np.uint64), rows["n"].to_numpy()
+        wanted = keys[n == 0]
+        if len(wanted):
+            long = _suffixes(keys[n > 0], n[n > 0], range(DEALT_BY + 1, ORDER + 2))
+            trie = ContextTrie.build(*(np.concatenate(x) for x in zip(short.value, long)))
+            yield pa.RecordBatch.from_arrays([pa.array(wanted.view(np.int64)), pa.array(trie.log10_probability(wanted))], names=["key", "cost"])
+
+    both = counts.select("key", "n").unionByName(asked.select("key", F.lit(0).cast("long").alias("n")))
+    context = F.shiftright("key", 8).bitwiseAND((1 << 8 * DEALT_BY) - 1)
+    return both.repartition(context).mapInArrow(costs, "key long, cost double")
 
 
 def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
@@ -143,25 +173,33 @@ def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
     A to Z are lower-cased; NULL counts as empty. ``score`` is the log10
     probability of the text's bytes and its end. ``base_score`` is that of its
     words and one end token by add-one smoothed counts, ``n_known`` the tokens
-    seen in training, ``train_tokens`` their total. Word counts cover all
-    training texts: frequent words are looked up in the task, the others joined.
+    seen in training, ``train_tokens`` their total. Both models cover all
+    training texts: frequent windows and words are looked up in the task, the
+    others joined.
     """
     spark = docs.sparkSession
     counts = training.select("text").mapInArrow(_counted, "kind int, key long, n long")
     counts = written(counts.groupBy("kind", "key").agg(F.sum("n").alias("n")), "counts")
-    trie = train_trie(counts.where(F.col("kind") == GRAM))
+    grams = counts.where(F.col("kind") == GRAM).select("key", "n")
+    usual = window_costs(grams, most_frequent(grams, "n", FREQUENT_WINDOWS)).toArrow()
     vocabulary = counts.where(F.col("kind") == WORD).select("key", "n")
     size = counts.where(F.col("kind") != GRAM).agg(F.coalesce(F.sum("n"), F.lit(0)).alias("tokens"), F.count("*").alias("types")).first()
     texts = counts.where(F.col("kind") == END).agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
     frequent = most_frequent(vocabulary, "n", FREQUENT_WORDS).toArrow().to_pandas()
-    shared = spark.sparkContext.broadcast((trie, HashIndex(frequent["key"].to_numpy(np.int64).view(np.uint64)), np.log10(frequent["n"].to_numpy(np.float64) + 1)))
+    usual = HashIndex(mix(usual["key"].to_numpy().view(np.uint64))), usual["cost"].to_numpy()
+    shared = spark.sparkContext.broadcast((*usual, HashIndex(frequent["key"].to_numpy(np.int64).view(np.uint64)), np.log10(frequent["n"].to_numpy(np.float64) + 1)))
 
     def score(column: pa.Array) -> list:
-        trie, known, log_count = shared.value
+        usual, cost, known, log_count = shared.value
         data, ends = utf8(column)
         data = ascii_lower(data)
         windows, bounds = _windows(data, ends)
-        sums = np.concatenate([[0.0], np.cumsum(trie.log10_probability(windows))])
+        found = usual.find(mix(windows))
+        missed = found < 0
+        sums, misses = np.zeros(len(found) + 1), np.concatenate([[0], np.cumsum(missed)])
+        if len(cost):
+            np.cumsum(np.where(missed, 0.0, cost[found]), out=sums[1:])
+        unusual = pa.ListArray.from_arrays(pa.array(misses[bounds], pa.int32()), pa.array(windows[missed].view(np.int64)))
         starts, stops, rows = words(data, ends)
         hashes = SpanHasher(data)(starts, stops)
         found = known.find(hashes)
@@ -170,20 +208,24 @@ def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
         if len(log_count):
             np.cumsum(np.where(hit, log_count[found], 0.0), out=logs[1:])
         rare = pa.ListArray.from_arrays(pa.array(rows - hits[rows], pa.int32()), pa.array(hashes[~hit].view(np.int64)))
-        return [sums[bounds[1:]] - sums[bounds[:-1]], np.diff(rows).astype(np.int64) + 1, np.diff(hits[rows]), np.diff(logs[rows]), rare]
+        return [sums[bounds[1:]] - sums[bounds[:-1]], np.diff(rows).astype(np.int64) + 1, np.diff(hits[rows]), np.diff(logs[rows]), rare, unusual]
 
-    scored = append_columns(docs.select("doc_id", "text"), "score double, n_tokens long, hits long, logs double, rare array<long>", score)
+    scored = append_columns(docs.select("doc_id", "text"), "usual_score double, n_tokens long, hits long, logs double, rare array<long>, unusual array<long>", score)
     scored = written(scored.drop("text").withColumn("row", F.monotonically_increasing_id()), "scores")
-    rare = scored.select("row", F.explode("rare").alias("key")).join(vocabulary, "key").groupBy("row")
-    rare = rare.agg(F.count("*").alias("rare_hits"), F.sum(F.log10(F.col("n") + 1)).alias("rare_logs"))
+    rare = scored.select("row", F.explode("rare").alias("key")).join(vocabulary, "key")
+    unusual = scored.select("row", F.explode("unusual").alias("key"))
+    unusual = unusual.join(window_costs(grams, unusual.select("key").distinct()), "key")
+    joined = rare.select("row", F.lit(1).alias("hit"), F.log10(F.col("n") + 1).alias("log"), F.lit(0.0).alias("cost"))
+    joined = joined.unionByName(unusual.select("row", F.lit(0).alias("hit"), F.lit(0.0).alias("log"), "cost"))
+    joined = joined.groupBy("row").agg(F.sum("hit").alias("rare_hits"), F.sum("log").alias("rare_logs"), F.sum("cost").alias("unusual_score"))
     base = F.col("logs") + F.coalesce("rare_logs", F.lit(0.0)) + F.log10(F.lit(texts + 1.0)) - F.col("n_tokens") * F.log10(F.lit(float(size["tokens"] + size["types"] + 1)))
-    return scored.join(rare, "row", "left").select(
+    return scored.join(joined, "row", "left").select(
         "doc_id",
         "n_tokens",
         (F.col("hits") + F.coalesce("rare_hits", F.lit(0)) + (1 if texts else 0)).alias("n_known"),
         F.lit(size["tokens"]).cast("long").alias("train_tokens"),
         base.alias("base_score"),
-        "score",
+        (F.col("usual_score") + F.coalesce("unusual_score", F.lit(0.0))).alias("score"),
     )
 
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import collections
 import itertools
+import math
 import os
 import random
 import re
@@ -95,6 +96,44 @@ def test_scores_are_probabilities(docs):
     assert compression.score_texts(docs, docs.limit(0)).count() == docs.count()
 
 
+def _byte_costs(training: list[str], text: str) -> float:
+    """Log10 probability of a text by prediction by partial matching, byte by byte."""
+    follow = collections.defaultdict(collections.Counter)
+    edge = bytes([compression.EDGE])
+    for t in training:
+        data = edge * 5 + t.encode() + edge
+        for i in range(5, len(data)):
+            for k in range(6):
+                follow[data[i - k : i]][data[i]] += 1
+    data, total = edge * 5 + text.encode() + edge, 0.0
+    for i in range(5, len(data)):
+        ruled_out = {}
+        for k in range(5, -1, -1):
+            seen = follow.get(data[i - k : i], {})
+            left = {b: n for b, n in seen.items() if b not in ruled_out}
+            size = sum(left.values()) + len(left)
+            if data[i] in left:
+                total += math.log10(left[data[i]] / size)
+                break
+            total += math.log10(len(left) / size) if left else 0
+            ruled_out = seen or ruled_out
+        else:
+            total -= math.log10(256 - len(ruled_out))
+    return total
+
+
+def test_scores_use_every_count_of_the_training_text(spark, monkeypatch):
+    """Random letters: over a million different byte strings, nearly all seen once."""
+    monkeypatch.setattr(compression, "FREQUENT_WINDOWS", 1000, raising=False)
+    rng = random.Random(3)
+    texts = ["".join(rng.choices("abcdefghijklmnopqrstuvwxyz ", k=100_000)) for _ in range(4)]
+    asked = [texts[0][:3000], "".join(rng.choices("abcdefgh é", k=500)), ""]
+    training = spark.createDataFrame([(t,) for t in texts], "text string")
+    found = compression.score_texts(spark.createDataFrame(list(enumerate(asked)), "doc_id long, text string"), training)
+    for r in found.collect():
+        assert r["score"] == pytest.approx(_byte_costs(texts, asked[r["doc_id"]]))
+
+
 def test_toxic_examples(spark):
     rng = random.Random(1)
     # Made-up insults for the test.
