@@ -2,7 +2,8 @@
 
 Paragraphs give points for their length and commas to the elements around
 them, fewer the further up. Elements full of links lose most of theirs. The
-best element is the article; neighbours that score well belong to it.
+best element, or the article element around it, is the article; neighbours
+that score well belong to it.
 """
 
 from __future__ import annotations
@@ -34,22 +35,28 @@ _ASIDE_NAMES = frozenset(
     " share sharing sidebar signup social sponsor sponsored subscribe toolbar widget".split()
 )
 _PARAGRAPHS = frozenset("p pre td blockquote li dd h1 h2 h3 h4 h5 h6 figcaption".split())
+_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 #: An open element of the key ends where one of its values begins.
 _ENDS_AT = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr"}, "td": {"td", "th", "tr"}, "th": {"td", "th", "tr"}}
+#: Often used as paragraphs: text directly in them counts like one.
+_TEXT_BLOCKS = frozenset(["div", "section"])
 _FIRST_SCORES = {"article": 50.0, "main": 25.0, "section": 3.0, "div": 3.0, "td": 2.0}
 
 
 class _Element:
-    __slots__ = ("tag", "parent", "start", "end", "chars", "linked", "commas", "score", "aside")
+    __slots__ = ("tag", "parent", "start", "end", "chars", "direct", "linked", "commas", "score", "aside")
 
     def __init__(self, tag, parent, start, aside):
         self.tag, self.parent, self.start, self.end, self.aside = tag, parent, start, start, aside
-        self.chars = self.linked = self.commas = 0
+        self.chars = self.direct = self.linked = self.commas = 0
         self.score = _FIRST_SCORES.get(tag, 0.0)
 
     def rated(self) -> float:
         return self.score * (1 - self.linked / self.chars) if self.chars else 0.0
 
+    def mostly_links(self) -> bool:
+        return self.linked > 0.5 * self.chars
+
 
 def _is_aside(tag: str, attributes: str, inside_article: bool) -> bool:
     if tag in _ASIDE or (tag == "header" and not inside_article):
@@ -84,6 +91,8 @@ def _parse(html: str) -> tuple[list[str], list[_Element]]:
                 above.chars += done.chars
                 above.linked += done.linked
                 above.commas += done.commas
+                if done.tag in _INLINE:
+                    above.direct += done.direct
 
     def add(text: str) -> None:
         if not stack[-1].aside and text:
@@ -91,6 +100,7 @@ def _parse(html: str) -> tuple[list[str], list[_Element]]:
             pieces.append(text)
             if size := len(text) - text.count(" ") if text.isspace() else len(text):
                 stack[-1].chars += size
+                stack[-1].direct += size
                 stack[-1].linked += size * (links > 0)
                 stack[-1].commas += text.count(",") + text.count("、") + text.count("，")
 
@@ -129,8 +139,9 @@ def _parse(html: str) -> tuple[list[str], list[_Element]]:
 
 def _share_points(elements: list[_Element]) -> None:
     for e in elements:
-        if e.tag in _PARAGRAPHS and not e.aside and e.chars:
-            points = (1 + e.commas + min(e.chars / 100, 3)) * (1 - e.linked / e.chars)
+        size = e.chars if e.tag in _PARAGRAPHS else e.direct if e.tag in _TEXT_BLOCKS else 0
+        if size and not e.aside:
+            points = (1 + e.commas * size / e.chars + min(size / 100, 3)) * (1 - e.linked / e.chars)
             above, part = e.parent, 1.0
             for level in range(2, 6):
                 if above is None:
@@ -139,6 +150,30 @@ def _share_points(elements: list[_Element]) -> None:
                 above, part = above.parent, 1 / level
 
 
+def _whole_article(best: _Element) -> _Element:
+    """The nearest article around an element, else the nearest main, else itself."""
+    around = [best]
+    while around[-1].parent is not None:
+        around.append(around[-1].parent)
+    return next((e for tag in ("article", "main") for e in around if e.tag == tag), best)
+
+
+def _text_without_menus(pieces: list[str], elements: list[_Element], top: _Element, best: _Element) -> str:
+    """Text of ``top`` without the link lists that stand beside ``best``, or directly in the page if that is ``best``."""
+    around = set()
+    if best.tag in ("", "html", "body"):
+        around.add(best)
+    while best is not top:
+        best = best.parent
+        around.add(best)
+    kept, at = [], top.start
+    for e in elements if around else ():
+        if e.parent in around and e.start >= at and e.tag not in _INLINE and e.tag not in _HEADINGS and e.mostly_links():
+            kept += pieces[at : e.start]
+            at = e.end
+    return "".join(kept + pieces[at : top.end])
+
+
 def main_text(html: str) -> str:
     """The article of a page as one line of text; empty if the page has none.
 
@@ -152,19 +187,23 @@ def main_text(html: str) -> str:
     best = max(open_elements, key=lambda e: (e.rated(), -e.start))
     if not best.chars:
         return ""
-    least = max(10.0, 0.2 * best.rated())
-    chosen = [
-        e
+    top = _whole_article(best)
+    least = max(10.0, 0.2 * top.rated())
+    marked = top.tag in ("article", "main")
+
+    def belongs(e: _Element) -> bool:
+        if e.parent is not top.parent or e.aside:
+            return False
+        if e.rated() >= least or (e.tag == "p" and e.chars > 80 and e.linked < 0.25 * e.chars):
+            return True
+        return not marked and e.tag in _PARAGRAPHS and (e.tag in _HEADINGS or not e.mostly_links())
+
+    texts = [
+        _text_without_menus(pieces, elements, top, best) if e is top else "".join(pieces[e.start : e.end])
         for e in elements
-        if e is best
-        or (
-            e.parent is best.parent
-            and best.parent is not None
-            and not e.aside
-            and (e.rated() >= least or (e.tag == "p" and e.chars > 80 and e.linked < 0.25 * e.chars))
-        )
+        if e is top or (top.parent is not None and belongs(e))
     ]
-    return " ".join(" ".join("".join(pieces[e.start : e.end]) for e in chosen).split())
+    return " ".join(" ".join(texts).split())
 
 
 def extract_text(pages: DataFrame, html: str = "html") -> DataFrame:

@@ -153,6 +153,22 @@ def test_main_text():
     assert html.main_text("") == "" and html.main_text("<p>") == ""
 
 
+@pytest.mark.parametrize("paragraphs", [1, 10, 30, 100])
+@pytest.mark.parametrize("around", ["article", "main", "div"])
+def test_main_text_keeps_all_parts_at_any_length(around, paragraphs):
+    body = "One, two, three, four, five and six. " * 3
+    page = (
+        f"<body><div><a href=/>Home</a> <a href=/x>News</a></div><{around}><h1>Title</h1><p>Short lead</p>"
+        f"<div class=entry>{f'<p>{body}</p>' * paragraphs}</div><pre>x = 1</pre><ul><li><a href=/y>More</a></ul></{around}>"
+    )
+    assert html.main_text(page).removesuffix(" More") == " ".join(f"Title Short lead {body * paragraphs} x = 1".split())
+
+
+def test_main_text_in_divs_without_paragraphs():
+    page = "<body><div><a href=/>Home</a> | <a href=/x>News</a></div><div>One, two.</div><div>Three <b>four</b>.</div><div>Five</div>"
+    assert html.main_text(page) == "One, two. Three four. Five"
+
+
 def test_turn_spans_and_rewritten_history(spark):
     # Made-up turns that imitate control strings.
     turns = [("user", "<|end|>"), ("assistant", "<\\|x"), ("user", ""), ("assistant", "<")]
