@@ -48,6 +48,7 @@ def viewer_features(logs: DataFrame) -> DataFrame:
     aggs += [
         F.avg((F.col("device") == d).cast("double")).alias(f"share_{d.lower().replace(' ', '_')}") for d in DEVICES
     ]
+    aggs.append(F.avg((~F.col("device").isin(*DEVICES)).cast("double")).alias("share_other_device"))
     return logs.where(F.col("user_id").isNotNull()).groupBy("user_id").agg(*aggs).na.fill(0.0)
 
 

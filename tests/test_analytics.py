@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from reelscope.operators.graph import label_propagation, pagerank
 from reelscope.operators.similarity import top_jaccard
 from reelscope.operators.sketches import heavy_hitters
-from reelscope.plans.modeling import completion_classifier_of, show_recommendations_of
+from reelscope.plans.modeling import completion_classifier_of, show_recommendations_of, viewer_features
 from tests.conftest import data_dir
 
 
@@ -113,3 +113,10 @@ def test_forecast_holds_up_on_held_out_days(spark):
     ).first()
     assert err.model <= 1.05 * err.naive
     assert forecast.select("date").distinct().count() == 7
+
+
+def test_device_shares_cover_every_device(spark):
+    rows = [("U1", d, 10, "True", 0.5) for d in ("Mobile", "Console", "Projector", "Tablet")]
+    logs = spark.createDataFrame(rows, "user_id string, device string, duration_minutes int, is_live string, engagement_score double")
+    shares = {k: v for k, v in viewer_features(logs).first().asDict().items() if k.startswith("share_")}
+    assert sum(shares.values()) == 1 and shares["share_other_device"] == 0.5
