@@ -210,4 +210,4 @@ def session_revenue(ads: str | Column, rate: str | Column) -> Column:
     """Ads watched times a per-ad rate, rounded to 2 decimals, as DOUBLE."""
     a = F.col(ads) if isinstance(ads, str) else ads
     r = F.col(rate) if isinstance(rate, str) else rate
-    return F.round(a.cast("decimal(10,0)") * r.cast("decimal(18,6)"), 2).cast("double")
+    return F.round(a.cast("decimal(18,0)") * r.cast("decimal(18,6)"), 2).cast("double")

@@ -12,12 +12,16 @@ from reelscope.plans import (
     activity,
     approx,
     audience,
+    finance,
     insights,
     inventory,
     loading,
+    marts,
     modeling,
+    privacy,
     quality,
     revenue,
+    sessions,
     stream_jobs,
     stream_monitors,
     viewers,
@@ -25,7 +29,7 @@ from reelscope.plans import (
 
 MODULES = (
     audience, viewers, revenue, quality, inventory, activity, approx, insights, loading, modeling,
-    stream_jobs, stream_monitors,
+    stream_jobs, stream_monitors, finance, marts, privacy, sessions,
 )
 
 

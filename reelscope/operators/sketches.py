@@ -38,3 +38,42 @@ def heavy_hitters(df: DataFrame, col: str, k: int = 199) -> DataFrame:
     schema = T.StructType([T.StructField(col, T.StringType()), T.StructField("estimate", T.LongType())])
     partial = df.select(col).mapInPandas(_misra_gries(col, k), schema)
     return partial.groupBy(col).agg(F.sum("estimate").alias("estimate"))
+
+
+#: A sketch of 2^12 registers (at most 2.5 KB) misses the distinct count by about 1.6 percent.
+SKETCH_BITS = 12
+
+
+def daily_viewer_sketches(sessions: DataFrame) -> DataFrame:
+    """A mergeable sketch of the distinct ``user_id`` values per ``channel_id`` and ``day``.
+
+    One more row per day, with a NULL channel, covers all channels together.
+    Rows with a NULL in any of the three columns are left out.
+    """
+    known = sessions.select("channel_id", "day", "user_id").dropna()
+    channels = known.groupBy("channel_id", "day").agg(F.hll_sketch_agg("user_id", F.lit(SKETCH_BITS)).alias("viewers"))
+    network = channels.groupBy("day").agg(F.hll_union_agg("viewers").alias("viewers"))
+    return channels.unionByName(network.select(F.lit(None).cast("string").alias("channel_id"), "day", "viewers"))
+
+
+def store_days(sketches: DataFrame, path: str) -> None:
+    """Store sketches by day; days already stored are replaced if they occur in ``sketches``, else left alone."""
+    rebalanced = sketches.hint("rebalance", F.col("day"))
+    rebalanced.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(path)
+
+
+def rolling_viewers(sketches: DataFrame, periods: list[int]) -> DataFrame:
+    """Estimated distinct viewers of the ``periods`` days that end with each stored day, from the sketches alone.
+
+    Returns one row per stored (``channel_id``, ``day``) with a column
+    ``viewers_<n>d`` for every period of n days.
+    """
+    # Each sketch counts for its own day and the following ones, where the channel has a row.
+    reach = F.sequence("day", F.date_add("day", max(periods) - 1))
+    spread = sketches.select("channel_id", F.explode(reach).alias("at"), F.datediff("at", "day").alias("age"), "viewers")
+    stored = sketches.select(F.col("channel_id").alias("_channel"), F.col("day").alias("_day"))
+    counted = spread.join(stored, F.col("channel_id").eqNullSafe(F.col("_channel")) & (F.col("at") == F.col("_day")))
+    unions = [
+        F.hll_sketch_estimate(F.hll_union_agg(F.when(F.col("age") < n, F.col("viewers")))).alias(f"viewers_{n}d") for n in periods
+    ]
+    return counted.groupBy("channel_id", F.col("at").alias("day")).agg(*unions)

@@ -8,8 +8,6 @@ into the scan.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 
 from reelscope.config import use_utc
@@ -37,17 +35,12 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def table_stream_path(data_dir: str, name: str) -> str:
-    """A path a file stream source accepts for the table's files.
+    """A path a file stream source accepts for the table's files, on any storage.
 
-    A stream source needs a folder or a glob; a table stored as a single file
-    is matched by a one-file glob.
+    A stream source refuses a single file but takes a pattern, and a pattern
+    also finds a folder. So the last letter becomes one.
     """
     path = table_path(data_dir, name)
-    local = path.removeprefix("file:")
-    if "://" in path and not path.startswith("file:"):
-        return path
-    if os.path.isdir(local):
-        return path
     return path[:-1] + "[" + path[-1] + "]"
 
 

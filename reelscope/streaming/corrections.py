@@ -20,7 +20,7 @@ from reelscope.config import ensure_checkpoint_dir
 from reelscope.operators import revenue as R
 from reelscope.operators import tables as TB
 from reelscope.schemas import CORRECTION_SCHEMA
-from reelscope.streaming.common import DEFAULT_TRIGGER, batch_folder, overwrite_batch, start_foreach_batch, stored_table
+from reelscope.streaming.common import DEFAULT_TRIGGER, batch_folder, overwrite_batch, start_foreach_batch
 
 # Columns of one correction CSV file (with a header line).
 CORRECTION_FILE_SCHEMA = T.StructType(
@@ -100,21 +100,16 @@ def merge_batch(spark: SparkSession, table: str, batch: DataFrame, batch_id: int
     they replace those of the table. A batch replayed after a stop during the
     replacement puts the staged dates in place again, without reading the table.
     """
-    staging, complete = (batch_folder(f"{work_dir}/{name}", batch_id) for name in ("staging", "staged"))
-    if stored_table(spark, complete) is not None:
-        TB.overwrite_partitions(spark.read.parquet(staging), table)
+    staging = batch_folder(f"{work_dir}/staging", batch_id)
+    if TB.finish_replacement(spark, table, staging):
         return
     accepted, rejected = R.accepted_corrections(batch)
     overwrite_batch(rejected, f"{work_dir}/rejected", batch_id)
     winners = R.winning_corrections(accepted, keep_version=True).drop("versions").checkpoint()
-    dates = [r[0] for r in winners.select("date").distinct().collect()]
-    if not dates:
-        return
-    target = spark.table(table).where(F.col("date").isin(dates))
-    merged = R.merge_versioned(target, winners)
-    merged.write.mode("overwrite").partitionBy("date").parquet(staging)
-    winners.select("date").distinct().write.mode("overwrite").parquet(complete)
-    TB.overwrite_partitions(spark.read.parquet(staging), table)
+    dates = [tuple(r) for r in winners.select("date").distinct().collect()]
+    if dates:
+        target = spark.table(table).where(TB.in_partitions(dates, ["date"]))
+        TB.replace_partitions(spark, table, R.merge_versioned(target, winners), staging)
 
 
 def merge_corrections_on_arrival(
