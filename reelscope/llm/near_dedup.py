@@ -4,8 +4,10 @@ The hash universe is cut into segments, as many as the documents' size band
 allows differences. Two sets that differ in few elements then agree on some
 segment, or agree on it up to one deletion. Segments are indexed by hash; sets
 that meet there are compared exactly. Groups are never expanded into all pairs:
-members are first compared with one of them, and only documents that are then
-still in different groups are compared with each other.
+members are first compared with one of them, then with the one that shares most
+of its segments, and only documents that are then still in different groups are
+compared with each other. Where a common passage brings many unrelated documents
+together, only those meet that also share one of their rarest shingles.
 """
 
 from __future__ import annotations
@@ -17,10 +19,10 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from reelscope.llm.frames import append_columns, broadcast_up_to, written
+from reelscope.llm.frames import append_columns, broadcast_up_to, text_slices, written
 from reelscope.llm.hashing import SpanHasher, ascii_lower, mix, utf8, words
 from reelscope.sources.tables import read_table
 
@@ -30,8 +32,8 @@ BAND_RATIO = 1.3
 SHORT_SEGMENT_COST = 30
 SKETCH_WORDS = 8
 SKETCH = [f"b{i}" for i in range(SKETCH_WORDS)]
-#: Members of each signature that all others are compared with before any two are.
-CENTRES = 2
+#: Signatures with more members than this compare only those that share a rare shingle.
+CROWD = 64
 #: Ids (8 bytes each) that are broadcast to find their texts.
 BROADCAST_IDS = 2_000_000
 
@@ -138,25 +140,39 @@ def _class_of(elements: np.ndarray) -> int:
 
 
 def _described(similarity: Similarity):
-    """Per text: size, class, a sketch whose differing bits bound the difference from below, and signatures.
-
-    A task gives the signatures of a class once, however many copies it reads.
-    """
-    seen: set[int] = set()
+    """Per text: size, class and a sketch whose differing bits bound the difference from below."""
 
     def run(texts: pa.Array) -> list:
         sets = shingle_sets(texts, similarity)
-        classes, sketches, entries = [], [], []
+        sketches = []
         for elements in sets:
-            name = _class_of(elements)
             odd = np.bincount((elements & np.uint64(64 * SKETCH_WORDS - 1)).astype(np.int64), minlength=64 * SKETCH_WORDS) & 1
             sketches.append(np.packbits(odd.astype(np.uint8)).view(np.int64))
-            entries.append(signatures(elements, similarity).view(np.int64) if len(elements) and name not in seen else np.zeros(0, np.int64))
-            seen.add(name)
-            classes.append(name)
-        ends = np.cumsum([0, *map(len, entries)])
-        lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate(entries)))
-        return [pa.array([len(s) for s in sets], pa.int64()), pa.array(classes, pa.int64()), *np.array(sketches).T.copy(), lists]
+        return [pa.array([len(s) for s in sets], pa.int64()), pa.array([_class_of(s) for s in sets], pa.int64()), *np.array(sketches).T.copy()]
+
+    return run
+
+
+def _entries(similarity: Similarity):
+    """The index entries of the texts: signature and class; those of a class once per task.
+
+    Signatures are cut to 48 bits, which is shorter to shuffle. Chance matches
+    do no harm, as sets that meet are compared.
+    """
+    seen: set[int] = set()
+
+    def run(batches):
+        for whole in batches:
+            for batch in text_slices(whole, "text"):
+                found, names = [np.zeros(0, np.uint64)], []
+                for elements in shingle_sets(batch.column("text").fill_null(""), similarity):
+                    name = _class_of(elements)
+                    if len(elements) and name not in seen:
+                        seen.add(name)
+                        found.append(signatures(elements, similarity) >> np.uint64(16))
+                        names.append(name)
+                repeated = np.repeat(np.array(names, np.int64), [len(f) for f in found[1:]])
+                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(found).view(np.int64)), pa.array(repeated)], names=["signature", "class"])
 
     return run
 
@@ -194,7 +210,26 @@ def _linked(similarity: Similarity):
     return run
 
 
-def _similar_pairs(pairs: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
+def _sets(docs: DataFrame, classes: DataFrame, similarity: Similarity) -> DataFrame:
+    """The shingle hashes (``elements``) of each of the ``classes`` (``class``, ``doc_id``), read from its document again."""
+
+    def as_sets(texts: pa.Array) -> list:
+        sets = shingle_sets(texts, similarity)
+        return [pa.array([_class_of(s) for s in sets], pa.int64()), pa.array([s.tobytes() for s in sets], pa.binary())]
+
+    classes = written(classes.select("class", "doc_id").distinct(), "wanted")
+    chosen = docs.join(broadcast_up_to(classes.select("doc_id").distinct(), BROADCAST_IDS), "doc_id", "left_semi")
+    named = append_columns(chosen, "class long, elements binary", as_sets).select("class", "elements")
+    sets = written(named.join(broadcast_up_to(classes.select("class"), BROADCAST_IDS), "class", "left_semi"), "sets")
+    # Only repeated rows of one document give a class twice.
+    return sets if sets.count() == classes.count() else written(sets.dropDuplicates(["class"]), "sets")
+
+
+def _similar_pairs(pairs: DataFrame, known: DataFrame, docs: DataFrame, similarity: Similarity) -> DataFrame:
+    """The ``pairs`` of classes (``x``, ``y``) whose sets are similar enough."""
+    pairs = written(pairs, "pairs")
+    asked = pairs.select(F.col("x").alias("class")).union(pairs.select("y")).distinct()
+    sets = _sets(docs, known.join(asked, "class", "left_semi"), similarity)
     x, y = (sets.select(F.col("class").alias(k), F.col("elements").alias(f"{k}_set")) for k in "xy")
     return pairs.join(x, "x").join(y, "y").select("x", "y", "x_set", "y_set").mapInArrow(_linked(similarity), "x long, y long")
 
@@ -206,20 +241,61 @@ def _maybe_similar(a: str, b: str, similarity: Similarity) -> Column:
     return similarity.possible(F.abs(F.col(f"{a}.n") - F.col(f"{b}.n")), sizes) & similarity.possible(differing, sizes)
 
 
-def _pairs_apart(members: DataFrame, centre: int | None, similarity: Similarity) -> DataFrame:
-    """Pairs that share a signature, are not yet in one group and may be similar.
+def _apart(members: DataFrame, roots: DataFrame) -> DataFrame:
+    """The ``members`` of signatures that hold several groups, with their ``root``.
+
+    ``main`` is the group with most of a signature's ``members``: two of it
+    need no comparison, so one side of every pair is outside it.
+    """
+    rooted = members.join(roots, "class", "left").withColumn("root", F.coalesce("root", "class"))
+    groups = rooted.groupBy("signature", "root").agg(F.count("*").alias("size"))
+    main = F.max_by("root", F.struct("size", "root")).alias("main")
+    several = groups.groupBy("signature").agg(main, F.sum("size").alias("members"), F.count("*").alias("groups")).where("groups > 1")
+    return written(rooted.join(several.drop("groups"), "signature"), "apart")
+
+
+def _pairs_with_centre(apart: DataFrame, similarity: Similarity) -> DataFrame:
+    """Pairs of each signature's members with the one that shares most entries with others.
+
+    Among edited copies of a text that is the least edited one, to which the
+    others are most similar.
+    """
+    centre = F.min_by(F.struct("class", "root", "n", *SKETCH), F.struct(-F.col("shared") / F.col("n"), "class"))
+    a = apart.groupBy("signature").agg(centre.alias("of")).select("signature", "of.*").alias("a")
+    meet = (F.col("a.signature") == F.col("b.signature")) & (F.col("a.root") != F.col("b.root"))
+    return a.join(apart.alias("b"), meet & _maybe_similar("a", "b", similarity)).select(F.col("a.class").alias("x"), F.col("b.class").alias("y")).distinct()
+
+
+def _pairs_apart(apart: DataFrame, similarity: Similarity) -> DataFrame:
+    """All pairs of a signature's members that are in different groups and may be similar."""
+    a, b = apart.where("root != main").alias("a"), apart.alias("b")
+    meet = (F.col("a.signature") == F.col("b.signature")) & ((F.col("b.root") == F.col("b.main")) | (F.col("a.root") < F.col("b.root")))
+    return a.join(b, meet & _maybe_similar("a", "b", similarity)).select(F.col("a.class").alias("x"), F.col("b.class").alias("y")).distinct()
+
+
+def _elements(batches):
+    for batch in batches:
+        for name, elements in zip(batch.column("class").to_pylist(), batch.column("elements")):
+            values = np.frombuffer(elements.as_buffer(), np.int64)
+            yield pa.RecordBatch.from_arrays([pa.array(np.full(len(values), name)), pa.array(values)], names=["class", "element"])
 
-    With a ``centre`` number, only those of each signature's members with one
-    of them, another one for every number; with None, all of them.
+
+def rarest_shingles(sets: DataFrame, similarity: Similarity) -> DataFrame:
+    """Entries (``signature``, ``class``) of each set under its rarest elements; similar sets share one of them.
+
+    Sets that share ``percent`` of their elements also share one of the first
+    ``size - ceil(percent * size) + 1``, counted in one order common to all.
+    With the rarest first, a passage that many sets contain comes last.
+    Elements of one set only are counted but give no entry.
     """
-    a, b = members.alias("a"), members.alias("b")
-    if centre is not None:
-        order = F.xxhash64(F.lit(centre), "class")
-        columns = F.struct("class", "root", "n", *SKETCH)
-        a = members.groupBy("signature").agg(F.min_by(columns, order).alias("of")).select("signature", "of.*").alias("a")
-    ordered = F.col("a.root") < F.col("b.root") if centre is None else F.col("a.root") != F.col("b.root")
-    pairs = a.join(b, (F.col("a.signature") == F.col("b.signature")) & ordered & _maybe_similar("a", "b", similarity))
-    return pairs.select(F.col("a.class").alias("x"), F.col("b.class").alias("y")).distinct()
+    elements = written(sets.mapInArrow(_elements, "class long, element long"), "elements")
+    repeated = written(elements.groupBy("element").agg(F.count("*").alias("uses")).where("uses > 1"), "repeated")
+    shared = elements.join(broadcast_up_to(repeated, BROADCAST_IDS), "element")
+    sizes = sets.select("class", (F.length("elements") / 8).cast("long").alias("n"))
+    own = Window.partitionBy("class")
+    ranked = shared.join(sizes, "class").withColumns({"rank": F.row_number().over(own.orderBy("uses", "element")), "shared": F.count("*").over(own)})
+    first = F.col("n") - F.ceil(F.col("n") * similarity.percent / 100) + 1
+    return ranked.where(F.col("rank") + F.col("n") - F.col("shared") <= first).select(F.col("element").alias("signature"), "class")
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -252,36 +328,31 @@ def near_copies(docs: DataFrame, similarity: Similarity = Similarity()) -> DataF
     """
     docs = docs.select("doc_id", "text")
     sketch = ", ".join(f"{c} long" for c in SKETCH)
-    described = append_columns(docs, f"n long, class long, {sketch}, entries array<long>", _described(similarity)).drop("text")
-    described = written(described, "shingles")
-    entries = described.select(F.explode("entries").alias("signature"), "class")
+    described = written(append_columns(docs, f"n long, class long, {sketch}", _described(similarity)).drop("text"), "shingles")
+    entries = docs.select("text").mapInArrow(_entries(similarity), "signature long, class long")
     met = written(entries.repartition("signature").sortWithinPartitions("signature", "class").mapInArrow(_meetings, "signature long, x long, y long"), "meetings")
 
     classes = described.where("n > 0").groupBy("class").agg(F.min("doc_id").alias("doc_id"), *[F.first(c).alias(c) for c in ("n", *SKETCH)])
-    in_reach = met.select(F.col("x").alias("class")).union(met.select("y")).distinct()
-    known = written(classes.join(in_reach, "class"), "classes")
-
-    def as_sets(texts: pa.Array) -> list:
-        sets = shingle_sets(texts, similarity)
-        return [pa.array([_class_of(s) for s in sets], pa.int64()), pa.array([s.tobytes() for s in sets], pa.binary())]
-
-    chosen = docs.join(broadcast_up_to(known.select("doc_id").distinct(), BROADCAST_IDS), "doc_id", "left_semi")
-    sets = append_columns(chosen, "class long, elements binary", as_sets).select("class", "elements")
-    sets = written(sets.join(known.select("class"), "class", "left_semi").dropDuplicates(["class"]), "sets")
+    members = written(met.select("signature", F.col("x").alias("class")).union(met.select("signature", "y")).distinct(), "members")
+    known = written(classes.join(members.groupBy("class").agg(F.count("*").alias("shared")), "class"), "classes")
 
     stars = met.select("x", "y").distinct()
     stars = stars.join(known.alias("a"), F.col("x") == F.col("a.class")).join(known.alias("b"), F.col("y") == F.col("b.class"))
-    links = written(_similar_pairs(stars.where(_maybe_similar("a", "b", similarity)).select("x", "y"), sets, similarity), "links")
+    links = written(_similar_pairs(stars.where(_maybe_similar("a", "b", similarity)).select("x", "y"), known, docs, similarity), "links")
     roots = components(links)
 
-    members = met.select("signature", F.col("x").alias("class")).union(met.select("signature", "y")).distinct().join(known, "class")
-    for centre in range(CENTRES + 1):
-        rooted = members.join(roots, "class", "left").withColumn("root", F.coalesce("root", "class"))
-        apart = rooted.groupBy("signature").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low != high")
-        rest = written(rooted.join(apart.select("signature"), "signature", "left_semi"), "apart")
-        pairs = _pairs_apart(rest, centre if centre < CENTRES else None, similarity)
-        links = written(links.union(_similar_pairs(pairs, sets, similarity)), "links")
-        roots = components(links)
+    members = members.join(known, "class")
+    pairs = _pairs_with_centre(_apart(members, roots), similarity)
+    links = written(links.union(_similar_pairs(pairs, known, docs, similarity)), "links")
+    roots = components(links)
+
+    apart = _apart(members, roots)
+    crowded = apart.where(F.col("members") > CROWD).select("class").distinct()
+    rare = rarest_shingles(_sets(docs, known.join(crowded, "class", "left_semi"), similarity), similarity)
+    rare = _apart(rare.join(known, "class"), roots)
+    pairs = _pairs_apart(apart.where(F.col("members") <= CROWD), similarity).union(_pairs_apart(rare, similarity)).distinct()
+    links = written(links.union(_similar_pairs(pairs, known, docs, similarity)), "links")
+    roots = components(links)
 
     grouped = known.select("class", "doc_id").join(roots, "class", "left").withColumn("root", F.coalesce("root", "class"))
     least = grouped.groupBy("root").agg(F.min("doc_id").alias("component_id"))
