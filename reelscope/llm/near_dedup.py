@@ -19,10 +19,10 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelscope.llm.frames import append_columns, broadcast_up_to, text_slices, written
+from reelscope.llm.frames import append_columns, broadcast_up_to, most_frequent, text_slices, written
 from reelscope.llm.hashing import SpanHasher, ascii_lower, mix, utf8, words
 from reelscope.sources.tables import read_table
 
@@ -36,6 +36,8 @@ SKETCH = [f"b{i}" for i in range(SKETCH_WORDS)]
 CROWD = 64
 #: Ids (8 bytes each) that are broadcast to find their texts.
 BROADCAST_IDS = 2_000_000
+#: Shingles (8 bytes each) that tasks know as common.
+COMMON_SHINGLES = 1_000_000
 
 
 @dataclass(frozen=True)
@@ -275,27 +277,34 @@ def _pairs_apart(apart: DataFrame, similarity: Similarity) -> DataFrame:
 
 def _elements(batches):
     for batch in batches:
-        for name, elements in zip(batch.column("class").to_pylist(), batch.column("elements")):
-            values = np.frombuffer(elements.as_buffer(), np.int64)
-            yield pa.RecordBatch.from_arrays([pa.array(np.full(len(values), name)), pa.array(values)], names=["class", "element"])
+        for elements in batch.column("elements"):
+            yield pa.RecordBatch.from_arrays([pa.array(np.frombuffer(elements.as_buffer(), np.int64))], names=["element"])
 
 
-def rarest_shingles(sets: DataFrame, similarity: Similarity) -> DataFrame:
-    """Entries (``signature``, ``class``) of each set under its rarest elements; similar sets share one of them.
+def rare_entries(sets: DataFrame, similarity: Similarity) -> DataFrame:
+    """Entries (``signature``, ``class``) of each set under its rarest elements; similar sets share one.
 
     Sets that share ``percent`` of their elements also share one of the first
-    ``size - ceil(percent * size) + 1``, counted in one order common to all.
-    With the rarest first, a passage that many sets contain comes last.
-    Elements of one set only are counted but give no entry.
+    ``size - ceil(percent * size) + 1``, counted in any one order common to
+    all. Here elements that crowds of sets contain come last, so a common
+    passage brings only those together that consist of little else. Tasks know
+    at most ``COMMON_SHINGLES`` of them; fewer mean more comparisons, not
+    fewer links.
     """
-    elements = written(sets.mapInArrow(_elements, "class long, element long"), "elements")
-    repeated = written(elements.groupBy("element").agg(F.count("*").alias("uses")).where("uses > 1"), "repeated")
-    shared = elements.join(broadcast_up_to(repeated, BROADCAST_IDS), "element")
-    sizes = sets.select("class", (F.length("elements") / 8).cast("long").alias("n"))
-    own = Window.partitionBy("class")
-    ranked = shared.join(sizes, "class").withColumns({"rank": F.row_number().over(own.orderBy("uses", "element")), "shared": F.count("*").over(own)})
-    first = F.col("n") - F.ceil(F.col("n") * similarity.percent / 100) + 1
-    return ranked.where(F.col("rank") + F.col("n") - F.col("shared") <= first).select(F.col("element").alias("signature"), "class")
+    uses = written(sets.select("elements").mapInArrow(_elements, "element long").groupBy("element").agg(F.count("*").alias("uses")).where(F.col("uses") > CROWD), "uses")
+    common = most_frequent(uses, "uses", COMMON_SHINGLES).select("element").toArrow().column(0).to_numpy()
+    common = sets.sparkSession.sparkContext.broadcast(np.sort(common.view(np.uint64)))
+
+    def run(batches):
+        for batch in batches:
+            for name, elements in zip(batch.column("class").to_pylist(), batch.column("elements")):
+                values = np.frombuffer(elements.as_buffer(), np.uint64)
+                first = len(values) - -(-len(values) * similarity.percent // 100) + 1
+                last = np.isin(values, common.value)
+                chosen = np.concatenate([values[~last], values[last]])[:first]
+                yield pa.RecordBatch.from_arrays([pa.array(chosen.view(np.int64)), pa.array(np.full(len(chosen), name))], names=["signature", "class"])
+
+    return sets.select("class", "elements").mapInArrow(run, "signature long, class long")
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -348,7 +357,7 @@ def near_copies(docs: DataFrame, similarity: Similarity = Similarity()) -> DataF
 
     apart = _apart(members, roots)
     crowded = apart.where(F.col("members") > CROWD).select("class").distinct()
-    rare = rarest_shingles(_sets(docs, known.join(crowded, "class", "left_semi"), similarity), similarity)
+    rare = rare_entries(_sets(docs, known.join(crowded, "class", "left_semi"), similarity), similarity)
     rare = _apart(rare.join(known, "class"), roots)
     pairs = _pairs_apart(apart.where(F.col("members") <= CROWD), similarity).union(_pairs_apart(rare, similarity)).distinct()
     links = written(links.union(_similar_pairs(pairs, known, docs, similarity)), "links")

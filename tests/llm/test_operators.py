@@ -56,6 +56,20 @@ def test_near_copies(docs):
     assert sorted((r["doc_id"], r["n_shingles"], r["component_id"]) for r in found.collect()) == want
 
 
+def test_near_copies_among_texts_with_a_common_passage(spark, monkeypatch):
+    """One passage in 2,000 unrelated texts, of which a few have an edited copy."""
+    rng = random.Random(8)
+    passage = " ".join(rng.choices(WORDS, k=40))
+    texts = [f"{' '.join(f'w{rng.randrange(10**6)}' for _ in range(25))} {passage}" for _ in range(2000)]
+    rows = [(i, t) for i, t in enumerate(texts)] + [(5000 + i, texts[i] + " end") for i in range(0, 2000, 100)]
+    compared = []
+    real = near_dedup._similar_pairs
+    monkeypatch.setattr(near_dedup, "_similar_pairs", lambda pairs, *rest: compared.append(pairs.count()) or real(pairs, *rest))
+    found = near_dedup.near_copies(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {(r["doc_id"], r["component_id"]) for r in found if r["doc_id"] != r["component_id"]} == {(5000 + i, i) for i in range(0, 2000, 100)}
+    assert sum(compared) < len(rows)
+
+
 def test_bpe_equals_the_library():
     path = os.path.join(os.environ["TOKENIZER_DIR"], bpe.VOCABULARY_FILE)
     rng = random.Random(2)
