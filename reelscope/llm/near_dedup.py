@@ -195,21 +195,50 @@ def _meetings(batches):
         yield pa.RecordBatch.from_arrays([pa.array(x[keep]) for x in (signature, firsts, name)], names=["signature", "x", "y"])
 
 
-def _linked(similarity: Similarity):
-    """Keep the pairs whose sets are similar enough, compared element by element."""
+def _are_similar(a: np.ndarray, b: np.ndarray, similarity: Similarity) -> bool:
+    """Compare two sets element by element."""
+    both = np.concatenate([a, b])
+    both.sort()
+    shared = int((both[1:] == both[:-1]).sum())
+    return 100 * shared >= similarity.percent * (len(both) - shared)
+
+
+def parities(elements: np.ndarray) -> np.ndarray:
+    """The set's size, then a bit for each of about four hash buckets per element: whether it holds an odd number."""
+    buckets = 1 << max(6, (4 * len(elements)).bit_length())
+    odd = np.bincount((elements & np.uint64(buckets - 1)).astype(np.int64), minlength=buckets) & 1
+    return np.concatenate([np.array([len(elements)], np.uint64), np.packbits(odd.astype(np.uint8)).view(np.uint64)])
+
+
+def may_be_similar(a: np.ndarray, b: np.ndarray, similarity: Similarity) -> bool:
+    """Whether two ``parities`` leave room for a link: sets differ in at least as many elements as bits."""
+    size, a, b = int(a[0] + b[0]), a[1:], b[1:]
+    while len(a) != len(b):
+        a, b = (a, b) if len(a) > len(b) else (b, a)
+        a = a[: len(a) // 2] ^ a[len(a) // 2 :]
+    return int(np.unpackbits((a ^ b).view(np.uint8)).sum()) <= similarity.most_difference(size)
+
+
+def _kept_pairs(pairs: DataFrame, sets: DataFrame, test, similarity: Similarity) -> DataFrame:
+    """The ``pairs`` whose binary ``elements`` in ``sets`` pass a test."""
 
     def run(batches):
         for batch in batches:
-            keep = []
-            for a, b in zip(batch.column("x_set"), batch.column("y_set")):
-                a, b = (np.frombuffer(v.as_buffer(), np.uint64) for v in (a, b))
-                both = np.concatenate([a, b])
-                both.sort()
-                shared = int((both[1:] == both[:-1]).sum())
-                keep.append(100 * shared >= similarity.percent * (len(both) - shared))
-            yield batch.select(["x", "y"]).filter(pa.array(keep, pa.bool_()))
+            values = ([np.frombuffer(v.as_buffer(), np.uint64) for v in batch.column(c)] for c in ("x_set", "y_set"))
+            yield batch.select(["x", "y"]).filter(pa.array([test(a, b, similarity) for a, b in zip(*values)], pa.bool_()))
 
-    return run
+    x, y = (sets.select(F.col("class").alias(k), F.col("elements").alias(f"{k}_set")) for k in "xy")
+    return pairs.join(x, "x").join(y, "y").select("x", "y", "x_set", "y_set").mapInArrow(run, "x long, y long")
+
+
+def _as_parities(batches):
+    for batch in batches:
+        values = [parities(np.frombuffer(v.as_buffer(), np.uint64)).tobytes() for v in batch.column("elements")]
+        yield pa.RecordBatch.from_arrays([batch.column("class"), pa.array(values, pa.binary())], names=["class", "elements"])
+
+
+def _classes_in(pairs: DataFrame) -> DataFrame:
+    return pairs.select(F.col("x").alias("class")).union(pairs.select("y")).distinct()
 
 
 def _sets(docs: DataFrame, classes: DataFrame, similarity: Similarity) -> DataFrame:
@@ -228,12 +257,16 @@ def _sets(docs: DataFrame, classes: DataFrame, similarity: Similarity) -> DataFr
 
 
 def _similar_pairs(pairs: DataFrame, known: DataFrame, docs: DataFrame, similarity: Similarity) -> DataFrame:
-    """The ``pairs`` of classes (``x``, ``y``) whose sets are similar enough."""
+    """The ``pairs`` of classes (``x``, ``y``) whose sets are similar enough.
+
+    Parities, a sixteenth as long as the sets, leave few pairs for which whole sets must move.
+    """
     pairs = written(pairs, "pairs")
-    asked = pairs.select(F.col("x").alias("class")).union(pairs.select("y")).distinct()
-    sets = _sets(docs, known.join(asked, "class", "left_semi"), similarity)
-    x, y = (sets.select(F.col("class").alias(k), F.col("elements").alias(f"{k}_set")) for k in "xy")
-    return pairs.join(x, "x").join(y, "y").select("x", "y", "x_set", "y_set").mapInArrow(_linked(similarity), "x long, y long")
+    sets = _sets(docs, known.join(_classes_in(pairs), "class", "left_semi"), similarity)
+    short = sets.select("class", "elements").mapInArrow(_as_parities, "class long, elements binary")
+    close = written(_kept_pairs(pairs, short, may_be_similar, similarity), "close-pairs")
+    needed = sets.join(broadcast_up_to(_classes_in(close), BROADCAST_IDS), "class", "left_semi")
+    return _kept_pairs(close, needed, _are_similar, similarity)
 
 
 def _maybe_similar(a: str, b: str, similarity: Similarity) -> Column:

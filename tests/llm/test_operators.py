@@ -9,6 +9,7 @@ import os
 import random
 import re
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
@@ -56,6 +57,20 @@ def test_near_copies(docs):
     assert sorted((r["doc_id"], r["n_shingles"], r["component_id"]) for r in found.collect()) == want
 
 
+def test_parities_rule_out_no_similar_sets():
+    rng, rule = np.random.default_rng(3), near_dedup.Similarity()
+    kept = 0
+    for size in (1, 5, 63, 64, 65, 900, 5000):
+        for changed in range(0, 40, 3):
+            a = np.unique(rng.integers(0, 1 << 63, size, dtype=np.uint64))
+            b = np.unique(np.concatenate([a[changed * size // 100 :], rng.integers(0, 1 << 63, changed * size // 200, dtype=np.uint64)]))
+            near = near_dedup._are_similar(a, b, rule)
+            maybe = near_dedup.may_be_similar(near_dedup.parities(a), near_dedup.parities(b), rule)
+            assert maybe or not near
+            kept += maybe and not near
+    assert kept < 20
+
+
 def test_near_copies_among_texts_with_a_common_passage(spark, monkeypatch):
     """One passage in 2,000 unrelated texts, of which a few have an edited copy."""
     rng = random.Random(8)
