@@ -9,6 +9,7 @@ that score well belong to it.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from html import unescape
 
 import pyarrow as pa
@@ -19,11 +20,11 @@ from reelscope.llm.frames import append_columns
 from reelscope.sources.tables import read_table
 
 _TOKEN = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(?P<raw>script|style|noscript|template|textarea|title|svg|iframe|math)\b[^>]*>.*?(?:</(?P=raw)\s*>|\Z)"
-    r"|<[!?][^>]*>|<(?P<end>/?)(?P<tag>[a-zA-Z][^\s/>]*)(?P<attributes>(?:[^>\"']|\"[^\"]*\"|'[^']*')*)>",
+    r"<!--.*?(?:-->|\Z)|<(?P<raw>script|style|noscript|template|textarea|title|svg|iframe|math)\b[^>]*+(?:>|\Z).*?(?:</(?P=raw)\s*>|\Z)"
+    r"|<[!?][^>]*+(?:>|\Z)|<(?P<end>/?)(?P<tag>[a-zA-Z][^\s/>]*+)(?P<attributes>(?:[^>=]++|=\s*+(?:\"[^\"]*+\"|'[^']*+')?+)*+)(?:>|\Z)",
     re.S | re.I,
 )
-_ATTRIBUTE = re.compile(r"""\b(class|id|role|style|hidden|aria-hidden)\b(?:\s*=\s*("[^"]*"|'[^']*'|[^\s>]+))?""", re.I)
+_ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*"|'[^']*'|\S*))?""")
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _INLINE = frozenset("a abbr b bdi bdo big cite code del dfn em font i ins kbd label mark q s samp small span strike strong sub sup time tt u var".split())
 #: Elements that never hold an article's text.
@@ -34,6 +35,8 @@ _ASIDE_NAMES = frozenset(
     " disqus footer login masthead menu modal nav navbar navigation newsletter notice popup promo promoted related replies reply search"
     " share sharing sidebar signup social sponsor sponsored subscribe toolbar widget".split()
 )
+#: Names that describe a page's layout or its list of hits, though they hold one of these words.
+_LAYOUT_NAME = re.compile(r"(?:has|no|with|without|is|hide|show)[-_].*|search[-_]results?")
 _PARAGRAPHS = frozenset("p pre td blockquote li dd h1 h2 h3 h4 h5 h6 figcaption".split())
 _HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 #: An open element of the key ends where one of its values begins.
@@ -44,10 +47,13 @@ _FIRST_SCORES = {"article": 50.0, "main": 25.0, "section": 3.0, "div": 3.0, "td"
 
 
 class _Element:
-    __slots__ = ("tag", "parent", "start", "end", "chars", "direct", "linked", "commas", "score", "aside")
+    __slots__ = ("tag", "parent", "start", "end", "chars", "direct", "linked", "commas", "score", "aside", "in_article", "block")
 
-    def __init__(self, tag, parent, start, aside):
+    def __init__(self, tag, parent, start, aside, depth):
         self.tag, self.parent, self.start, self.end, self.aside = tag, parent, start, start, aside
+        self.in_article = tag in ("article", "main") or (parent is not None and parent.in_article)
+        #: Place in the stack of the innermost element around the text that is not inline.
+        self.block = parent.block if tag in _INLINE else depth
         self.chars = self.direct = self.linked = self.commas = 0
         self.score = _FIRST_SCORES.get(tag, 0.0)
 
@@ -58,7 +64,14 @@ class _Element:
         return self.linked > 0.5 * self.chars
 
 
-def _is_aside(tag: str, attributes: str, inside_article: bool) -> bool:
+def _names_aside(names: str, whole: bool) -> bool:
+    """Whether a class, id or role names an aside, by one of its words or, if ``whole``, by a whole name."""
+    if whole:
+        return not _ASIDE_NAMES.isdisjoint(names.split())
+    return any(not _LAYOUT_NAME.fullmatch(name) and not _ASIDE_NAMES.isdisjoint(re.split(r"[^a-z]+", name)) for name in names.split())
+
+
+def _is_aside(tag: str, attributes: str, inside_article: bool, whole_names: bool) -> bool:
     if tag in _ASIDE or (tag == "header" and not inside_article):
         return True
     if not attributes or tag in ("html", "body", "article", "main"):
@@ -67,18 +80,18 @@ def _is_aside(tag: str, attributes: str, inside_article: bool) -> bool:
         name, value = name.lower(), value.strip("\"'").lower()
         if name == "hidden" or (name == "aria-hidden" and value == "true"):
             return True
-        if name == "style":
-            if re.search(r"display\s*:\s*none", value):
-                return True
-        elif not _ASIDE_NAMES.isdisjoint(re.split(r"[^a-z]+", value)):
+        if name == "style" and re.search(r"display\s*:\s*none", value):
+            return True
+        if name in ("class", "id", "role") and _names_aside(value, whole_names):
             return True
     return False
 
 
-def _parse(html: str) -> tuple[list[str], list[_Element]]:
+def _parse(html: str, whole_names: bool) -> tuple[list[str], list[_Element]]:
     """Pieces of visible text in page order, and the elements as ranges of them."""
-    root = _Element("", None, 0, False)
+    root = _Element("", None, 0, False, 0)
     pieces, elements, stack, at, links = [], [root], [root], 0, 0
+    unclosed = Counter()
 
     def close(depth: int) -> None:
         nonlocal links
@@ -86,6 +99,7 @@ def _parse(html: str) -> tuple[list[str], list[_Element]]:
             done = stack.pop()
             done.end = len(pieces)
             links -= done.tag == "a"
+            unclosed[done.tag] -= 1
             if stack:
                 above = stack[-1]
                 above.chars += done.chars
@@ -114,22 +128,18 @@ def _parse(html: str) -> tuple[list[str], list[_Element]]:
         if tag not in _INLINE and not stack[-1].aside:
             pieces.append(" ")
         if token["end"]:
-            depth = next((i for i in range(len(stack) - 1, 0, -1) if stack[i].tag == tag), 0)
-            if depth:
-                close(depth)
+            if unclosed[tag]:
+                close(next(i for i in range(len(stack) - 1, 0, -1) if stack[i].tag == tag))
         elif tag not in _VOID:
             if tag not in _INLINE:
-                ends = {"p"} | {k for k, v in _ENDS_AT.items() if tag in v}
-                for i in range(len(stack) - 1, 0, -1):
-                    if stack[i].tag in ends:
-                        close(i)
-                        break
-                    if stack[i].tag not in _INLINE:
-                        break
+                block = stack[-1].block
+                if stack[block].tag == "p" or tag in _ENDS_AT.get(stack[block].tag, ()):
+                    close(block)
             above = stack[-1]
-            aside = above.aside or _is_aside(tag, token["attributes"], any(e.tag in ("article", "main") for e in stack[-8:]))
-            element = _Element(tag, above, len(pieces), aside)
+            aside = above.aside or _is_aside(tag, token["attributes"], above.in_article, whole_names)
+            element = _Element(tag, above, len(pieces), aside, len(stack))
             links += tag == "a"
+            unclosed[tag] += 1
             stack.append(element)
             elements.append(element)
     add(html[at:])
@@ -180,8 +190,14 @@ def main_text(html: str) -> str:
     Scripts, styles, menus, headers, footers, side bars, notices, adverts,
     forms and comments are left out. Broken markup is read as browsers do in
     the common cases: open paragraphs and list items end where the next begins.
+    Class names mark such parts by any of their words. If that leaves nothing,
+    a wrapper was misread, and only whole names count.
     """
-    pieces, elements = _parse(html)
+    return _article(*_parse(html, whole_names=False)) or _article(*_parse(html, whole_names=True))
+
+
+def _article(pieces: list[str], elements: list[_Element]) -> str:
+    """Text of the best element and of the neighbours that belong to it."""
     _share_points(elements)
     open_elements = [e for e in elements if not e.aside and e.tag not in _INLINE and e.tag not in _PARAGRAPHS]
     best = max(open_elements, key=lambda e: (e.rated(), -e.start))

@@ -8,6 +8,7 @@ import math
 import os
 import random
 import re
+import time
 
 import numpy as np
 import pyarrow as pa
@@ -198,6 +199,30 @@ def test_main_text_in_divs_without_paragraphs():
     assert html.main_text(page) == "One, two. Three four. Five"
 
 
+@pytest.mark.parametrize("name", ["has-sidebar", "no-sidebar", "page with-comments", "search-result"])
+def test_main_text_inside_wrappers_named_after_their_layout(name):
+    page = f"<body><div class='{name}'><h2>Stones</h2><p>One stone, two stones.</p><div class='site-footer'><p>Terms</p></div></div></body>"
+    assert html.main_text(page) == "Stones One stone, two stones."
+
+
+def test_main_text_when_a_wrapper_looks_like_a_notice():
+    assert html.main_text("<div class='story-alert-box'><h2>Stones</h2><p>One, two.</p></div><footer>Terms</footer>") == "Stones One, two."
+    assert html.main_text("<div class='sidebar'><p>One, two.</p></div>") == ""
+
+
+def test_main_text_with_loose_quotes_and_deep_headers():
+    assert html.main_text("<div><p title=it's>First, a part.</p><p title='hidden gems'>Second part.</p></div>") == "First, a part. Second part."
+    deep = "<article>" + "<div>" * 12 + "<header><h1>Title</h1></header><p>Body, text.</p>" + "</div>" * 12 + "</article>"
+    assert html.main_text(deep) == "Title Body, text."
+
+
+@pytest.mark.parametrize("broken", ["<p title=\"x ' >", "</b>", "<b>", "<b><p></p>", "<p ", "<script ", "<!", "<i a='", "<div>", "a=\" "])
+def test_broken_tags_take_time_in_proportion(broken):
+    start = time.process_time()
+    html.main_text("<div><p>One, two.</p>" + broken * 40_000)
+    assert time.process_time() - start < 3
+
+
 def test_turn_spans_and_rewritten_history(spark):
     # Made-up turns that imitate control strings.
     turns = [("user", "<|end|>"), ("assistant", "<\\|x"), ("user", ""), ("assistant", "<")]
