@@ -21,7 +21,8 @@ MIX_SHARE = 1.5
 MAX_EPOCHS = 2
 #: Documents of fewer words are drawn in proportion to their length.
 FULL_WEIGHT_WORDS = 50
-KEY_BINS = 4096
+#: Bins are steps of the key's logarithm, so that texts of any weight spread alike: a bin holds under 0.1 % of them.
+BINS_PER_LOG = 1024
 BROADCAST_SOURCES = 100_000
 
 
@@ -31,7 +32,7 @@ def _sized(docs: DataFrame, seed: int) -> DataFrame:
     uniform = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id", "size"), 11) + 0.5) / F.lit(float(1 << 53))
     weight = F.greatest(F.least(F.col("size") / FULL_WEIGHT_WORDS, F.lit(1.0)), F.lit(0.01))
     keyed = sized.withColumn("key", -F.log(uniform) / weight)
-    return keyed.withColumn("bin", F.least(F.floor((1 - F.exp(-F.col("key"))) * KEY_BINS), F.lit(KEY_BINS - 1)).cast("int"))
+    return keyed.withColumn("bin", F.floor(F.log("key") * BINS_PER_LOG).cast("int"))
 
 
 def source_targets(sizes: DataFrame, weights=SOURCE_WEIGHTS, share=MIX_SHARE, epochs=MAX_EPOCHS) -> DataFrame:
@@ -61,6 +62,8 @@ def _cutoffs(keyed: DataFrame) -> DataFrame:
 
     Sums by key bin find the one bin in which the budget ends; only that
     bin's documents are sorted, so a source of any size is spread over tasks.
+    Repeated rows share a key: of the ``rows`` of the last key the partial
+    epoch takes ``copies``.
     """
     bins = keyed.groupBy("source", "bin").agg(F.sum("size").alias("words"))
     sources = source_targets(bins.groupBy("source").agg(F.sum("words").alias("source_size")))
@@ -74,30 +77,56 @@ def _cutoffs(keyed: DataFrame) -> DataFrame:
         .where((F.col("reached") > F.col("budget")) & (F.col("reached") - F.col("words") <= F.col("budget")))
         .select("s.source", "bin", (F.col("budget") - F.col("reached") + F.col("words")).alias("left"))
     )
-    running = F.sum("size").over(Window.partitionBy("source").orderBy("key"))
+    left = F.col("left") - F.col("reached") + F.col("rows") * F.col("size")
+    copies = F.when(F.col("size") == 0, F.when(left >= 0, F.col("rows"))).otherwise(
+        F.least(F.col("rows"), F.floor(left / F.greatest("size", F.lit(1)) + 0.5))
+    )
     last = (
         keyed.alias("k")
         .join(ends.alias("e"), F.col("k.source").eqNullSafe(F.col("e.source")) & (F.col("k.bin") == F.col("e.bin")))
-        .select("k.source", "key", "size", "left")
-        .withColumn("reached", running)
-        .where(F.col("reached") - F.col("size") / 2 <= F.col("left"))
+        .groupBy("k.source", "key", "size", "left")
+        .agg(F.count("*").alias("rows"))
+        .withColumn("reached", F.sum(F.col("rows") * F.col("size")).over(Window.partitionBy("source").orderBy("key")))
+        .withColumn("copies", copies)
+        .where("copies > 0")
         .groupBy("source")
-        .agg(F.max("key").alias("last_key"))
+        .agg(F.max(F.struct("key", "rows", "copies")).alias("last"))
     )
     return (
         sources.alias("s")
         .join(ends.alias("e"), F.col("s.source").eqNullSafe(F.col("e.source")), "left")
         .join(last.alias("l"), F.col("s.source").eqNullSafe(F.col("l.source")), "left")
-        .select(F.col("s.source").alias("of_source"), "source_size", "target", "epochs", F.col("bin").alias("end_bin"), "last_key")
+        .select(F.col("s.source").alias("of_source"), "source_size", "target", "epochs", F.col("bin").alias("end_bin"), "last")
     )
 
 
+def _numbered(rows: DataFrame) -> DataFrame:
+    """Add ``copy``, which counts the rows of each source from 1.
+
+    Rows are counted per stored partition first, so that no task numbers a whole source.
+    """
+    stored = written(rows.withColumn("part", F.spark_partition_id()), "copies")
+    before = F.sum("n").over(Window.partitionBy("of_source").orderBy("part").rowsBetween(Window.unboundedPreceding, -1))
+    parts = stored.groupBy("of_source", "part").agg(F.count("*").alias("n")).withColumn("before", F.coalesce(before, F.lit(0)))
+    parts = parts.select(F.col("of_source").alias("counted"), F.col("part").alias("counted_part"), "before")
+    same = F.col("of_source").eqNullSafe(F.col("counted")) & (F.col("part") == F.col("counted_part"))
+    place = F.row_number().over(Window.partitionBy("of_source", "part").orderBy("key"))
+    return stored.withColumn("place", place).join(parts, same).withColumn("copy", F.col("before") + F.col("place")).select(*rows.columns, "copy")
+
+
 def _with_epochs(keyed: DataFrame, cutoffs: DataFrame) -> DataFrame:
     """Join every document with its source's plan and count how often the mix takes it."""
-    partial = (F.col("bin") < F.col("end_bin")) | F.coalesce(F.col("key") <= F.col("last_key"), F.lit(False))
-    times = F.col("epochs") + F.coalesce(partial, F.lit(False)).cast("long")
     joined = keyed.join(broadcast_up_to(cutoffs, BROADCAST_SOURCES), F.col("source").eqNullSafe(F.col("of_source")))
-    return joined.withColumn("times", F.least(times, F.lit(MAX_EPOCHS)).cast("long"))
+
+    def counted(rows: DataFrame, partial) -> DataFrame:
+        partial = F.coalesce((F.col("bin") < F.col("end_bin")) | partial, F.lit(False))
+        return rows.withColumn("times", F.least(F.col("epochs") + partial.cast("long"), F.lit(MAX_EPOCHS)).cast("long"))
+
+    if cutoffs.where("last.copies < last.rows").isEmpty():
+        return counted(joined, F.col("key") <= F.col("last.key"))
+    shared = F.coalesce((F.col("key") == F.col("last.key")) & (F.col("last.copies") < F.col("last.rows")), F.lit(False))
+    some = counted(_numbered(joined.where(shared)), F.col("copy") <= F.col("last.copies")).drop("copy")
+    return counted(joined.where(~shared), F.col("key") <= F.col("last.key")).unionByName(some)
 
 
 def mix_sources(docs: DataFrame, seed: int = 17) -> DataFrame:
@@ -105,7 +134,7 @@ def mix_sources(docs: DataFrame, seed: int = 17) -> DataFrame:
 
     ``docs`` has ``doc_id``, ``text`` and ``source``; a NULL source is a source
     of its own, and NULL or blank texts hold no words. Rows that repeat both id
-    and length share a key and are taken together.
+    and length share a key; the mix takes as many of them as its budget holds.
     """
     keyed = written(_sized(docs.select("doc_id", "source", "text"), seed).drop("text"), "mixing")
     taken = _with_epochs(keyed, written(_cutoffs(keyed), "cutoffs"))
@@ -113,8 +142,11 @@ def mix_sources(docs: DataFrame, seed: int = 17) -> DataFrame:
 
 
 def mixed(docs: DataFrame, seed: int = 17) -> DataFrame:
-    """The mix itself: every row of ``docs`` as often as ``mix_sources`` takes it."""
-    rows = docs.select(F.struct(*docs.columns).alias("row"), *[F.col(c).alias(c) for c in ("doc_id", "source", "text")])
+    """The mix itself: every row of ``docs`` as often as ``mix_sources`` takes it.
+
+    All columns are kept, whatever their names; an empty table gives an empty mix.
+    """
+    rows = docs.select(F.struct("*").alias("row"), *[F.col(c).alias(c) for c in ("doc_id", "source", "text")])
     sized = _sized(rows, seed)
     keyed = written(sized.drop("text", "row"), "mixing")
     taken = _with_epochs(sized, written(_cutoffs(keyed), "cutoffs")).where("times > 0")

@@ -13,6 +13,7 @@ import time
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from reelscope.llm import bpe, chat, compression, exact_dedup, html, language, mixing, near_dedup, quality, toxicity
@@ -104,6 +105,26 @@ def test_mix_reaches_targets(docs):
     assert abs(sum(t for _, t in targets) - 1.5 * sum(r["size"] for r in rows)) < 1e-6
 
 
+def test_mix_takes_repeated_rows_one_by_one(spark):
+    """One source of a single repeated row, one of ordinary texts, one of blanks; odd columns are kept."""
+    rows = [(7, "one two three four five six seven eight nine ten", "a")] * 100 + [(100 + i, "word " * (i % 9 + 1), "b") for i in range(300)]
+    docs = spark.createDataFrame(rows + [(900, None, None), (901, " ", None)], "doc_id long, text string, source string").repartition(5)
+    found = mixing.mix_sources(docs).collect()
+    assert len(found) == 402 and all(r["taken"] <= 2 * r["size"] for r in found)
+    for size, longest in ((1000, 10), (sum(i % 9 + 1 for i in range(300)), 9)):
+        source = [r for r in found if r["source_size"] == size]
+        assert abs(sum(r["taken"] for r in source) - source[0]["target"]) <= longest
+    odd = mixing.mixed(docs.withColumn("a.b", F.lit(1)).withColumn("size", F.lit("x")))
+    assert odd.columns == ["doc_id", "text", "source", "a.b", "size"]
+    assert odd.where("source = 'a'").count() * 10 == sum(r["taken"] for r in found if r["source_size"] == 1000)
+
+
+@pytest.mark.parametrize("words", [1, 5, 200])
+def test_no_key_bin_holds_much_of_a_source(spark, words):
+    docs = spark.range(20_000).select(F.col("id").alias("doc_id"), F.lit("word " * words).alias("text"))
+    assert mixing._sized(docs, 17).groupBy("bin").count().agg(F.max("count")).first()[0] < 60
+
+
 def test_quality_measures(docs):
     for r in quality.rate_quality(docs).join(docs.dropDuplicates(["doc_id"]), "doc_id").collect():
         w = re.findall(r"[^\x20\x09-\x0D]+", r["text"] or "")
