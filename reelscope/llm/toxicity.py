@@ -1,6 +1,7 @@
 """Toxicity by the nearest labelled examples in exact TF-IDF cosine.
 
-Examples stand in an inverted index cut into blocks. The greatest weight of
+Every word of the examples counts, the more the rarer it is and the more its
+use differs between the classes. Examples stand in an inverted index cut into blocks. The greatest weight of
 each word in each block bounds what a block can score, so blocks that cannot
 reach the nearest neighbours found so far are skipped without loss.
 """
@@ -22,10 +23,6 @@ from reelscope.sources.tables import read_table
 EXAMPLES_PER_CLASS = 2_000
 NEIGHBOURS = 15
 BLOCK = 64
-#: Words are indexed if their share of toxic examples differs from that of clean
-#: ones by so many standard errors; all others only add noise to the cosines.
-LEAST_DIFFERENCE = 4.0
-LEAST_EXAMPLES = 5
 THRESHOLD = 0.7
 
 _IN_WORD = np.zeros(256, bool)
@@ -40,32 +37,50 @@ def _word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return SpanHasher(data)(starts, stops), np.repeat(np.arange(len(rows) - 1), np.diff(rows))
 
 
-def _by_row(terms: np.ndarray, rows: np.ndarray, idf: np.ndarray, n: int):
-    """Each row's distinct terms with weights of unit length: dampened counts times inverse frequency."""
+def _by_row(terms: np.ndarray, rows: np.ndarray):
+    """Distinct terms of each row, in order of rows, with their counts."""
     keys, counts = np.unique(rows << 32 | terms, return_counts=True)
-    row, term = keys >> 32, keys & 0xFFFFFFFF
-    weight = (1 + np.log(counts)) * idf[term]
+    return keys >> 32, keys & 0xFFFFFFFF, counts
+
+
+def _weighted(row: np.ndarray, term: np.ndarray, counts: np.ndarray, value: np.ndarray, n: int):
+    """Where each of ``n`` rows begins, and its terms with weights of unit length: dampened counts times value."""
+    weight = (1 + np.log(counts)) * value[term]
     norm = np.sqrt(np.bincount(row, weight**2, n))
     return np.searchsorted(row, np.arange(n + 1)), term, weight / np.maximum(norm[row], 1e-12)
 
 
-def telling_words(hashes: np.ndarray, rows: np.ndarray, toxic: np.ndarray) -> np.ndarray:
-    """The words whose document shares differ between the classes beyond chance."""
-    pairs = np.unique(np.stack([hashes, rows.astype(np.uint64)], axis=1), axis=0)
-    words, place = np.unique(pairs[:, 0], return_inverse=True)
-    label = toxic[pairs[:, 1].astype(np.int64)]
-    sizes = np.maximum([(toxic == 0).sum(), (toxic == 1).sum()], 1)
-    shares = [(np.bincount(place[label == k], minlength=len(words)) + 0.5) / (sizes[k] + 1) for k in (0, 1)]
-    seen = np.bincount(place, minlength=len(words))
-    both = seen / max(len(toxic), 1)
-    error = np.sqrt(both * (1 - both) * (1 / sizes).sum()) + 1e-9
-    return words[(np.abs(shares[1] - shares[0]) >= LEAST_DIFFERENCE * error) & (seen >= LEAST_EXAMPLES)]
+def _distinct_words(texts: pa.Array) -> list:
+    """Per text, the hashes of its distinct words and their counts."""
+    hashes, rows = _word_hashes(texts)
+    words, place = np.unique(hashes, return_inverse=True)
+    row, term, counts = _by_row(place, rows)
+    cuts = pa.array(np.searchsorted(row, np.arange(len(texts) + 1)).astype(np.int32))
+    return [pa.ListArray.from_arrays(cuts, pa.array(x)) for x in (words[term].view(np.int64), counts)]
+
+
+def class_difference(term: np.ndarray, toxic: np.ndarray, share: float, words: int) -> np.ndarray:
+    """For each word, how unevenly the classes use it: 0 for alike, near 1 for often in one class only.
+
+    ``term`` and ``toxic`` hold one entry for each distinct word of each
+    example; ``share`` is the number of toxic examples for each clean one. The
+    added 1 keeps words of few examples from counting in full.
+    """
+    clean, insulting = (np.bincount(term[toxic == k], minlength=words).astype(float) for k in (0, 1))
+    clean *= share
+    return (np.abs(insulting - clean) / (insulting + clean + 1)) ** 2
+
+
+def _ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The numbers of several ranges, one after the other."""
+    total = np.cumsum(sizes)
+    return np.arange(total[-1] if len(total) else 0) + np.repeat(starts - total + sizes, sizes)
 
 
 @dataclass
 class ToxicityModel:
     words: HashIndex
-    idf: np.ndarray
+    value: np.ndarray
     ids: np.ndarray
     toxic: np.ndarray
     prior: float
@@ -73,43 +88,44 @@ class ToxicityModel:
     slope: float = 0.0
     intercept: float = 0.0
 
-    def index(self, hashes: np.ndarray, rows: np.ndarray) -> None:
-        """Store the examples' weights by word and block, and each block's greatest weight of a word."""
-        found = self.words.find(hashes)
-        cuts, term, weight = _by_row(found[found >= 0].astype(np.int64), rows[found >= 0], self.idf, len(self.ids))
+    def index(self, cuts: np.ndarray, term: np.ndarray, weight: np.ndarray) -> None:
+        """Store the examples' weights by word and block, and each block's greatest weight of a word.
+
+        Only blocks that hold a word have a cell for it.
+        """
         example = np.repeat(np.arange(len(self.ids)), np.diff(cuts))
         self.blocks = -(-len(self.ids) // BLOCK)
         place = term * self.blocks + example // BLOCK
         order = np.argsort(place, kind="stable")
-        self.example, self.weight = example[order], weight[order]
-        self.first = np.searchsorted(place[order], np.arange(len(self.idf) * self.blocks + 1))
-        self.most = np.zeros(len(self.idf) * self.blocks)
-        np.maximum.at(self.most, place, weight)
-        self.most = self.most.reshape(-1, self.blocks)
-
-    def _scores(self, terms: np.ndarray, weights: np.ndarray, blocks: np.ndarray) -> np.ndarray:
-        """Cosine of a text with every example of some blocks, 0 elsewhere."""
-        cells = (terms[:, None] * self.blocks + blocks).ravel()
-        starts = self.first[cells]
-        sizes = self.first[cells + 1] - starts
-        total = np.cumsum(sizes)
-        at = np.arange(total[-1] if len(total) else 0) + np.repeat(starts - total + sizes, sizes)
-        return np.bincount(self.example[at], np.repeat(np.repeat(weights, len(blocks)), sizes) * self.weight[at], len(self.ids))
+        self.example, self.weight = example[order].astype(np.int32), weight[order].astype(np.float32)
+        cells, first = np.unique(place[order], return_index=True)
+        self.first = np.append(first, len(place)).astype(np.int32)
+        self.most = np.maximum.reduceat(self.weight, first) if len(first) else self.weight
+        self.block = (cells % self.blocks).astype(np.int32)
+        self.cell = np.searchsorted(cells // self.blocks, np.arange(len(self.value) + 1)).astype(np.int32)
+
+    def _scores(self, cells: np.ndarray, weights: np.ndarray) -> np.ndarray:
+        """What some cells add to the cosine of a text with every example."""
+        sizes = self.first[cells + 1] - self.first[cells]
+        at = _ranges(self.first[cells], sizes)
+        return np.bincount(self.example[at], np.repeat(weights, sizes) * self.weight[at], len(self.ids))
 
     def nearest(self, terms: np.ndarray, weights: np.ndarray, but: int = -1) -> tuple[np.ndarray, np.ndarray]:
         """The nearest examples and their cosines, exactly; ``but`` is left out."""
-        bound = weights @ self.most[terms]
-        order = np.argsort(-bound, kind="stable")
-        start = order[: max(4, self.blocks // 8)]
-        scores = self._scores(terms, weights, start)
+        sizes = self.cell[terms + 1] - self.cell[terms]
+        cells, weights = _ranges(self.cell[terms], sizes), np.repeat(weights, sizes)
+        block = self.block[cells]
+        bound = np.bincount(block, weights * self.most[cells], self.blocks)
+        start = np.zeros(self.blocks, bool)
+        start[np.argsort(-bound, kind="stable")[: max(4, self.blocks // 8)]] = True
+        scores = self._scores(cells[start[block]], weights[start[block]])
         if but >= 0:
             scores[but] = 0
         k = min(NEIGHBOURS, len(scores))
         reached = np.partition(scores, -k)[-k]
-        rest = order[len(start) :]
-        rest = rest[bound[rest] > reached]
-        if len(rest):
-            scores += self._scores(terms, weights, rest)
+        rest = (~start & (bound > reached))[block]
+        if rest.any():
+            scores += self._scores(cells[rest], weights[rest])
             if but >= 0:
                 scores[but] = 0
         best = np.argpartition(-scores, k - 1)[:k]
@@ -141,7 +157,7 @@ class ToxicityModel:
         """Probability of label 1 for each text, and its nearest examples as evidence."""
         hashes, rows = _word_hashes(texts)
         found = self.words.find(hashes)
-        cuts, term, weight = _by_row(found[found >= 0].astype(np.int64), rows[found >= 0], self.idf, len(texts))
+        cuts, term, weight = _weighted(*_by_row(found[found >= 0].astype(np.int64), rows[found >= 0]), self.value, len(texts))
         scores, evidence = np.full(len(texts), self.blank), []
         for i, (a, b) in enumerate(zip(cuts[:-1].tolist(), cuts[1:].tolist())):
             near, cosines = self.nearest(term[a:b], weight[a:b]) if b > a else (np.zeros(0, int), np.zeros(0))
@@ -166,12 +182,14 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, per_class: int = EXAMPLES
     share = F.when(F.col("toxic") == 1, min(1.0, per_class / sizes[1])).otherwise(min(1.0, per_class / sizes[0]))
     chosen = labels.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < share * 1_000_000)
     examples = docs.join(F.broadcast(chosen), "doc_id").where("text is not null").dropDuplicates(["doc_id"]).orderBy("toxic", F.length("text"), "doc_id")
-    examples = examples.select("doc_id", "text", "toxic").toArrow().combine_chunks()
+    examples = append_columns(examples.select("doc_id", "toxic", "text"), "text array<long>, n array<long>", _distinct_words).toArrow().combine_chunks()
     if examples.num_rows == 0:
         return None
-    hashes, rows = _word_hashes(examples["text"].combine_chunks())
     toxic = examples["toxic"].to_numpy().astype(np.int64)
-    index = HashIndex(telling_words(hashes, rows, toxic))
+    used = examples["text"].combine_chunks()
+    words, term = np.unique(used.flatten().to_numpy().view(np.uint64), return_inverse=True)
+    row = np.repeat(np.arange(len(toxic)), used.value_lengths().to_numpy())
+    index = HashIndex(words)
     shared = docs.sparkSession.sparkContext.broadcast(index)
 
     def frequencies(batches):
@@ -190,10 +208,10 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, per_class: int = EXAMPLES
     n = np.zeros(len(index.keys) + 1)
     n[counts["word"]] = counts["n"]
     idf = np.log((1 + n[-1]) / (1 + n[:-1])) + 0.01
-    model = ToxicityModel(index, idf, examples["doc_id"].to_numpy(), toxic, sizes[1] / (sizes[0] + sizes[1]))
-    model.index(hashes, rows)
-    found = model.words.find(hashes)
-    cuts, term, weight = _by_row(found[found >= 0].astype(np.int64), rows[found >= 0], model.idf, len(toxic))
+    value = idf * class_difference(term, toxic[row], toxic.sum() / max((toxic == 0).sum(), 1), len(words))
+    cuts, term, weight = _weighted(row, term, examples["n"].combine_chunks().flatten().to_numpy(), value, len(toxic))
+    model = ToxicityModel(index, value, examples["doc_id"].to_numpy(), toxic, sizes[1] / (sizes[0] + sizes[1]))
+    model.index(cuts, term, weight)
     model.calibrate(np.array([model.vote(*model.nearest(term[a:b], weight[a:b], i)) if b > a else np.nan for i, (a, b) in enumerate(zip(cuts, cuts[1:]))]))
     return model
 

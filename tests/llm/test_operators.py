@@ -195,6 +195,34 @@ def test_toxic_examples(spark):
     assert all(r["predicted"] == r["toxic"] for r in rated if r["doc_id"] >= 150)
 
 
+def test_rare_insults_and_exact_neighbours(spark):
+    """Made-up insults, each in three toxic examples only; neighbours equal those of all cosines."""
+    rng = random.Random(2)
+    rows = [(i, " ".join(rng.choices(WORDS, k=20)) + (f" insult{i % 150}x" if i < 600 else ""), int(i < 600)) for i in range(1500)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    taught = F.expr("doc_id < 450 or doc_id between 600 and 1299")
+    model = toxicity.train_toxicity(table.select("doc_id", "text"), table.where(taught).select("doc_id", "toxic"))
+    rated = toxicity.rate_toxicity(table.where(~taught), model).collect()
+    assert sum(r["predicted"] == r["toxic"] for r in rated) > 0.97 * len(rated)
+
+    def vector(text):
+        counts = collections.Counter(w for w in text.split())
+        hashes = toxicity._word_hashes(pa.array(list(counts)))[0]
+        found = model.words.find(hashes)
+        weights = {w: (1 + math.log(n)) * model.value[f] for (w, n), f in zip(counts.items(), found) if f >= 0}
+        length = math.sqrt(sum(v * v for v in weights.values()))
+        return {w: v / length for w, v in weights.items()}
+
+    examples = {i: vector(rows[i][1]) for i in model.ids.tolist()}
+    for i in (455, 599, 1300, 1499):
+        text = vector(rows[i][1])
+        cosines = {k: sum(v * e.get(w, 0) for w, v in text.items()) for k, e in examples.items()}
+        term = model.words.find(toxicity._word_hashes(pa.array(list(text)))[0]).astype(np.int64)
+        near, found = model.nearest(term, np.array(list(text.values())))
+        assert np.allclose(found, sorted(cosines.values(), reverse=True)[: toxicity.NEIGHBOURS], atol=1e-5)
+        assert np.allclose(found, [cosines[k] for k in model.ids[near].tolist()], atol=1e-5)
+
+
 def test_main_text():
     page = (
         "<body><div class='sidebar'>Links</div><article><h1>Title</h1><p>One &amp; <b>two</b>, three.<p>Four<br>five</article>"
