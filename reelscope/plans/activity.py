@@ -98,6 +98,41 @@ WHERE a IS NOT NULL AND a <> b AND bt <= ae + INTERVAL 30 MINUTE GROUP BY 1, 2
 """
 
 
+def device_switching_viewers_of(logs: DataFrame, gap_seconds: int = VISIT_GAP_SECONDS) -> DataFrame:
+    """Viewers who change device within a visit, per pair of devices, with the visits in which they do.
+
+    Shows where people would want to continue watching on another screen.
+    Sessions without a device lengthen a visit but are no switch; repeated rows
+    count once.
+    """
+    minutes = F.greatest("duration_minutes", F.lit(0))
+    timed = _timed_sessions(logs.withColumn("duration_minutes", minutes))
+    timed = timed.select("user_id", "session_time", "session_id", "device", "session_end").distinct()
+    order = ["session_time", "session_id", "device"]
+    visits = sessionize(timed, "user_id", "session_time", "session_end", gap_seconds, order=order)
+    pairs = consecutive_pairs(visits.where("device is not null"), "user_id", order, ["visit_start"], "session_time")
+    switches = pairs.where("prev_device <> next_device and prev_visit_start = next_visit_start")
+    devices = ["user_id", F.col("prev_device").alias("from_device"), F.col("next_device").alias("to_device")]
+    per_visit = switches.groupBy(*devices, "next_visit_start").agg(F.count("*").alias("n"))
+    return per_visit.groupBy("user_id", "from_device", "to_device").agg(F.sum("n").alias("switches"), F.count("*").alias("visits"))
+
+
+def device_switching_viewers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return device_switching_viewers_of(MediaTables(spark, data_dir).viewership_logs)
+
+
+DEVICE_SWITCHING_VIEWERS_SQL = f"""
+WITH t AS (SELECT DISTINCT user_id, session_id, device, {SESSION_TIME_SQL} AS ts, duration_minutes FROM viewership_logs),
+s AS (SELECT *, ts + to_minutes(greatest(coalesce(duration_minutes, 0), 0)) AS te FROM t WHERE ts IS NOT NULL AND user_id IS NOT NULL),
+p AS (SELECT *, max(te) OVER (PARTITION BY user_id ORDER BY ts, session_id, device, te ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS pe FROM s),
+v AS (SELECT *, sum(CASE WHEN pe IS NULL OR ts > pe + INTERVAL 30 MINUTE THEN 1 ELSE 0 END)
+                OVER (PARTITION BY user_id ORDER BY ts, session_id, device, te ROWS UNBOUNDED PRECEDING) AS visit FROM p),
+d AS (SELECT *, lag(device) OVER (PARTITION BY user_id, visit ORDER BY ts, session_id, device) AS before FROM v WHERE device IS NOT NULL)
+SELECT user_id, before AS from_device, device AS to_device, count(*) AS switches, count(DISTINCT visit) AS visits
+FROM d WHERE before <> device GROUP BY ALL
+"""
+
+
 def channel_switch_pagerank_of(logs: DataFrame, damping: float = 0.85) -> DataFrame:
     """PageRank of channels over the weighted graph of channel switches."""
     edges = channel_switch_transitions_of(logs, over_unknown=False).select(
