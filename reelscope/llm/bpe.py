@@ -167,7 +167,7 @@ class BpeVocabulary:
         coded = ids.astype(np.int32).tobytes()
         for i, text in enumerate(new):
             self._known[text] = coded[4 * firsts[i] : 4 * firsts[i + 1]]
-        for i, merged in zip(failed, self._merged([words[i] for i in failed])):
+        for i, merged in zip(failed, self._merged([words[i] for i in failed]) if failed else ()):
             self._known[new[i]] = merged
 
     def _split(self, text: str) -> list[str]:

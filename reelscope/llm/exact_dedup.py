@@ -159,7 +159,7 @@ def exact_copies(docs: DataFrame) -> DataFrame:
 
 def without_exact_copies(docs: DataFrame) -> DataFrame:
     """The rows of ``docs`` that ``exact_copies`` keeps, with all their columns."""
-    rows = docs.select(F.struct(*docs.columns).alias("row"), F.col("text").alias("text"), F.col("doc_id").alias("doc_id"))
+    rows = docs.select(F.struct("*").alias("row"), F.col("text").alias("text"), F.col("doc_id").alias("doc_id"))
     tagged = append_columns(rows, "fingerprint long, digest binary", _fingerprints)
     prints = append_columns(docs.select("text"), "fingerprint long, digest binary", _fingerprints).select("fingerprint")
     suspects = broadcast_up_to(written(repeated_fingerprints(prints), "suspects"), BROADCAST_FINGERPRINTS)

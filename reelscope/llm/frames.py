@@ -56,7 +56,9 @@ def append_columns(
                 arrays = [batch.column(i) for i in positions] + [x if isinstance(x, pa.Array) else pa.array(x) for x in made]
                 yield pa.RecordBatch.from_arrays(arrays, names=out_names)
 
-    return docs.mapInArrow(run, StructType([*kept, *new]))
+    # mapInArrow looks columns up by name, which fails for names with a dot.
+    plain = docs.toDF(*[f"c{i}" for i in range(len(docs.columns))])
+    return plain.mapInArrow(run, StructType([*kept, *new]))
 
 
 def written(df: DataFrame, name: str) -> DataFrame:

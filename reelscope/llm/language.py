@@ -178,6 +178,6 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def with_known_language(docs: DataFrame, model: LanguageModel, least_score: float = 0.5) -> DataFrame:
     """Keep documents whose language the model recognises, with their columns unchanged."""
-    checked = docs.select(F.struct(*docs.columns).alias("row"), F.col("text"))
+    checked = docs.select(F.struct("*").alias("row"), F.col("text"))
     found = identify_language(checked, model)
     return found.where((F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= least_score)).select("row.*")

@@ -410,7 +410,7 @@ def without_near_copies(docs: DataFrame, similarity: Similarity = Similarity())
     groups = found.groupBy("component_id").agg(F.count("*").alias("members")).where("members > 1")
     shared = written(found.select("class", "component_id").distinct().join(groups, "component_id").select("class", "component_id"), "copies")
     shared = broadcast_up_to(shared, BROADCAST_IDS)
-    rows = docs.select(F.struct(*docs.columns).alias("row"), F.col("text").alias("text"), F.col("doc_id").alias("doc_id"))
+    rows = docs.select(F.struct("*").alias("row"), F.col("text").alias("text"), F.col("doc_id").alias("doc_id"))
     named = append_columns(rows, "class long", lambda texts: [pa.array([_class_of(s) for s in shingle_sets(texts, similarity)], pa.int64())])
     single = named.join(shared, "class", "left_anti").select("row")
     order = F.struct(F.col("doc_id").isNull(), "doc_id", F.xxhash64("row"))
