@@ -26,7 +26,7 @@ VOCABULARY_FILE = "byte_bpe_50k.json"
 #: How byte-level vocabularies cut a text into words before merging.
 WORD_PATTERN = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+")
 #: Words whose tokens a task remembers before it starts over.
-REMEMBERED_WORDS = 400_000
+REMEMBERED_WORDS = 150_000
 NO_LIMIT = np.iinfo(np.int64).max
 
 

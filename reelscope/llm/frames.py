@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 
 from reelscope.config import new_work_dir
 
-MAX_BATCH_CHARS = 2 << 20
+MAX_BATCH_CHARS = 1 << 19
 
 
 def text_slices(batch: pa.RecordBatch, column: str, limit: int = MAX_BATCH_CHARS) -> Iterator[pa.RecordBatch]:

@@ -38,6 +38,8 @@ CROWD = 64
 BROADCAST_IDS = 2_000_000
 #: Shingles (8 bytes each) that tasks know as common.
 COMMON_SHINGLES = 1_000_000
+#: Shingles (8 bytes each) that a task counts at once.
+COUNTED_SHINGLES = 1_000_000
 
 
 @dataclass(frozen=True)
@@ -308,10 +310,23 @@ def _pairs_apart(apart: DataFrame, similarity: Similarity) -> DataFrame:
     return a.join(b, meet & _maybe_similar("a", "b", similarity)).select(F.col("a.class").alias("x"), F.col("b.class").alias("y")).distinct()
 
 
-def _elements(batches):
+def element_uses(batches):
+    """How many of a task's sets hold each element, so that near copies send what they share once, not once each."""
+
+    def counted(sets: list[np.ndarray]) -> pa.RecordBatch:
+        values, uses = np.unique(np.concatenate(sets), return_counts=True)
+        return pa.RecordBatch.from_arrays([pa.array(values), pa.array(uses)], names=["element", "uses"])
+
+    held, size = [], 0
     for batch in batches:
         for elements in batch.column("elements"):
-            yield pa.RecordBatch.from_arrays([pa.array(np.frombuffer(elements.as_buffer(), np.int64))], names=["element"])
+            held.append(np.frombuffer(elements.as_buffer(), np.int64))
+            size += len(held[-1])
+            if size >= COUNTED_SHINGLES:
+                yield counted(held)
+                held, size = [], 0
+    if held:
+        yield counted(held)
 
 
 def rare_entries(sets: DataFrame, similarity: Similarity) -> DataFrame:
@@ -324,7 +339,8 @@ def rare_entries(sets: DataFrame, similarity: Similarity) -> DataFrame:
     at most ``COMMON_SHINGLES`` of them; fewer mean more comparisons, not
     fewer links.
     """
-    uses = written(sets.select("elements").mapInArrow(_elements, "element long").groupBy("element").agg(F.count("*").alias("uses")).where(F.col("uses") > CROWD), "uses")
+    counts = sets.select("elements").mapInArrow(element_uses, "element long, uses long")
+    uses = written(counts.groupBy("element").agg(F.sum("uses").alias("uses")).where(F.col("uses") > CROWD), "uses")
     common = most_frequent(uses, "uses", COMMON_SHINGLES).select("element").toArrow().column(0).to_numpy()
     common = sets.sparkSession.sparkContext.broadcast(np.sort(common.view(np.uint64)))
 

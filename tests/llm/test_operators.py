@@ -287,3 +287,11 @@ def test_empty_tables(spark):
     none = spark.createDataFrame([], SCHEMA)
     for run in (exact_dedup.exact_copies, near_dedup.near_copies, mixing.mix_sources, mixing.mixed, quality.rate_quality):
         assert run(none).count() == 0
+
+
+def test_near_copies_send_each_common_shingle_once():
+    sets = [np.array([1, 2, 3, 100 + i]).tobytes() for i in range(50)]
+    batches = [pa.record_batch([pa.array(part, pa.binary())], names=["elements"]) for part in (sets[:20], sets[20:])]
+    counts = [row for batch in near_dedup.element_uses(iter(batches)) for row in batch.to_pylist()]
+    assert {c["element"]: c["uses"] for c in counts} == {1: 50, 2: 50, 3: 50} | {100 + i: 1 for i in range(50)}
+    assert len(counts) == 53
