@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from reelscope.config import new_work_dir, unique_name
+from reelscope.functions import times
 from reelscope.functions.records import VALID, decode_records
-from reelscope.functions.times import parse_live_flag, session_time
 from reelscope.operators import tables as TB
 from reelscope.plans.common import SESSION_TIME_SQL
 from reelscope.plans.stream_jobs import INGEST_VIEWING_STREAM_SQL
@@ -21,7 +21,7 @@ HISTORY_SCHEMA = T.StructType([*LANDED_ANALYSIS_SCHEMA.fields, T.StructField("so
 def typed_sessions(rows: DataFrame, source: str) -> DataFrame:
     """The 18 session fields with real times and live flags, empty text as NULL, and where they come from."""
     texts = {n: F.nullif(F.col(n), F.lit("")) for n, t in VIEWERSHIP_FIELDS if isinstance(t, T.StringType)}
-    texts |= {"timestamp": session_time("timestamp"), "is_live": parse_live_flag("is_live", trim=False)}
+    texts |= {"timestamp": times.session_time("timestamp"), "is_live": times.parse_live_flag("is_live", trim=False)}
     return rows.select(*VIEWERSHIP_COLUMNS).withColumns(texts).withColumn("source", F.lit(source))
 
 
