@@ -6,7 +6,7 @@ from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -61,6 +61,21 @@ def append_columns(
     return plain.mapInArrow(run, StructType([*kept, *new]))
 
 
+def text_function(kind: str, compute: Callable[[pa.Array], pa.Array]) -> Callable[..., Column]:
+    """A function from a text column to a column of type ``kind``.
+
+    ``compute`` gets the texts as in ``append_columns``. Only they go to
+    Python, so rows of any width can be tested or named at the cost of their
+    text. Spark computes each value once, also where joins would infer filters.
+    """
+
+    def run(texts: pa.Array) -> pa.Array:
+        batch = pa.RecordBatch.from_arrays([texts], names=["text"])
+        return pa.concat_arrays([compute(part.column(0).fill_null("")) for part in text_slices(batch, "text")] or [compute(texts)])
+
+    return F.arrow_udf(run, kind).asNondeterministic()
+
+
 def written(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` to the shared work folder and read it back.
 

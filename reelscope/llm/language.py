@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelscope.llm.frames import append_columns, in_fold, most_frequent, text_slices, written
+from reelscope.llm.frames import append_columns, in_fold, most_frequent, text_function, text_slices, written
 from reelscope.llm.hashing import HashIndex, SpanHasher, runs, utf8
 from reelscope.sources.tables import read_table
 
@@ -178,6 +178,10 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def with_known_language(docs: DataFrame, model: LanguageModel, least_score: float = 0.5) -> DataFrame:
     """Keep documents whose language the model recognises, with their columns unchanged."""
-    checked = docs.select(F.struct("*").alias("row"), F.col("text"))
-    found = identify_language(checked, model)
-    return found.where((F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= least_score)).select("row.*")
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+
+    def known(texts: pa.Array) -> pa.Array:
+        languages, scores = shared.value.classify(texts)
+        return pa.array((np.array(languages, object) != UNDETERMINED) & (scores >= least_score), pa.bool_())
+
+    return docs.where(text_function("boolean", known)("text"))

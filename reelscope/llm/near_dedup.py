@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelscope.llm.frames import append_columns, broadcast_up_to, most_frequent, text_slices, written
+from reelscope.llm.frames import append_columns, broadcast_up_to, most_frequent, text_function, text_slices, written
 from reelscope.llm.hashing import SpanHasher, ascii_lower, mix, utf8, words
 from reelscope.sources.tables import read_table
 
@@ -426,8 +426,8 @@ def without_near_copies(docs: DataFrame, similarity: Similarity = Similarity())
     groups = found.groupBy("component_id").agg(F.count("*").alias("members")).where("members > 1")
     shared = written(found.select("class", "component_id").distinct().join(groups, "component_id").select("class", "component_id"), "copies")
     shared = broadcast_up_to(shared, BROADCAST_IDS)
-    rows = docs.select(F.struct("*").alias("row"), F.col("text").alias("text"), F.col("doc_id").alias("doc_id"))
-    named = append_columns(rows, "class long", lambda texts: [pa.array([_class_of(s) for s in shingle_sets(texts, similarity)], pa.int64())])
+    name = text_function("long", lambda texts: pa.array([_class_of(s) for s in shingle_sets(texts, similarity)], pa.int64()))
+    named = docs.select(F.struct("*").alias("row"), F.col("doc_id").alias("doc_id"), name("text").alias("class"))
     single = named.join(shared, "class", "left_anti").select("row")
     order = F.struct(F.col("doc_id").isNull(), "doc_id", F.xxhash64("row"))
     chosen = named.join(shared, "class").groupBy("component_id").agg(F.min_by("row", order).alias("row")).select("row")

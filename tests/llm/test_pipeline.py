@@ -40,3 +40,9 @@ def test_mix_and_tokens_keep_whole_rows(spark, odd_docs):
 @pytest.mark.parametrize("name", STAGES)
 def test_stages_without_rows(spark, odd_docs, name):
     assert STAGES[name](spark, odd_docs.limit(0), "").count() == 0
+
+
+def test_language_stage_sends_only_texts_to_python(spark, odd_docs):
+    """Whole rows in Python, with each text twice, would take memory in every worker."""
+    plan = STAGES["language"](spark, odd_docs, "")._jdf.queryExecution().executedPlan().toString()
+    assert "ArrowEvalPython" in plan and "MapInArrow" not in plan
