@@ -310,17 +310,47 @@ def _pairs_apart(apart: DataFrame, similarity: Similarity) -> DataFrame:
     return a.join(b, meet & _maybe_similar("a", "b", similarity)).select(F.col("a.class").alias("x"), F.col("b.class").alias("y")).distinct()
 
 
-def element_uses(batches):
-    """How many of a task's sets hold each element, so that near copies send what they share once, not once each."""
+def _among(values: np.ndarray, known: np.ndarray) -> np.ndarray:
+    """Which ``values`` stand in the sorted array ``known``."""
+    if not len(known):
+        return np.zeros(len(values), bool)
+    return known[np.minimum(np.searchsorted(known, values), len(known) - 1)] == values
+
+
+def _prefix_length(size: int, similarity: Similarity) -> int:
+    """Of two similar sets, in any order common to both, so many first elements hold a shared one."""
+    return size - -(-size * similarity.percent // 100) + 1
+
+
+def next_elements(similarity: Similarity, rounds: list[np.ndarray]):
+    """A choice of the elements of each set to count next.
+
+    A set is filed under its first uncommon elements. While too few of those
+    counted so far are uncommon, as many again are counted. ``rounds`` holds
+    what was known as common before each round, this one last.
+    """
+
+    def choose(values: np.ndarray) -> np.ndarray:
+        start = end = 0
+        for common in rounds:
+            missing = _prefix_length(len(values), similarity) - int((~_among(values[:end], common)).sum())
+            start, end = end, end + max(missing, end) * (missing > 0)
+        return values[start:end]
+
+    return choose
+
+
+def element_uses(batches, choose=lambda values: values):
+    """How many of a task's sets hold each of their chosen elements, so that near copies send what they share once, not once each."""
 
     def counted(sets: list[np.ndarray]) -> pa.RecordBatch:
         values, uses = np.unique(np.concatenate(sets), return_counts=True)
-        return pa.RecordBatch.from_arrays([pa.array(values), pa.array(uses)], names=["element", "uses"])
+        return pa.RecordBatch.from_arrays([pa.array(values.view(np.int64)), pa.array(uses)], names=["element", "uses"])
 
     held, size = [], 0
     for batch in batches:
         for elements in batch.column("elements"):
-            held.append(np.frombuffer(elements.as_buffer(), np.int64))
+            held.append(choose(np.frombuffer(elements.as_buffer(), np.uint64)))
             size += len(held[-1])
             if size >= COUNTED_SHINGLES:
                 yield counted(held)
@@ -329,6 +359,24 @@ def element_uses(batches):
         yield counted(held)
 
 
+def common_elements(sets: DataFrame, similarity: Similarity) -> np.ndarray:
+    """Elements that more than ``CROWD`` of the ``sets`` would be filed under, sorted.
+
+    Sets are filed under their first elements, so only these are counted. Where
+    some prove common, later ones take their place and are counted in turn.
+    """
+    rounds, uses = [np.zeros(0, np.uint64)], None
+    while True:
+        shared = sets.sparkSession.sparkContext.broadcast((similarity, rounds))
+        new = sets.select("elements").mapInArrow(lambda batches, shared=shared: element_uses(batches, next_elements(*shared.value)), "element long, uses long")
+        uses = written((new if uses is None else uses.union(new)).groupBy("element").agg(F.sum("uses").alias("uses")), "uses")
+        crowded = most_frequent(uses.where(F.col("uses") > CROWD), "uses", COMMON_SHINGLES)
+        common = np.union1d(rounds[-1], crowded.select("element").toArrow().column(0).to_numpy().view(np.uint64))
+        if len(common) == len(rounds[-1]) or len(common) >= COMMON_SHINGLES:
+            return common
+        rounds.append(common)
+
+
 def rare_entries(sets: DataFrame, similarity: Similarity) -> DataFrame:
     """Entries (``signature``, ``class``) of each set under its rarest elements; similar sets share one.
 
@@ -336,22 +384,21 @@ def rare_entries(sets: DataFrame, similarity: Similarity) -> DataFrame:
     ``size - ceil(percent * size) + 1``, counted in any one order common to
     all. Here elements that crowds of sets contain come last, so a common
     passage brings only those together that consist of little else. Tasks know
-    at most ``COMMON_SHINGLES`` of them; fewer mean more comparisons, not
-    fewer links.
+    about ``COMMON_SHINGLES`` of them at most; fewer mean more comparisons,
+    not fewer links.
     """
-    counts = sets.select("elements").mapInArrow(element_uses, "element long, uses long")
-    uses = written(counts.groupBy("element").agg(F.sum("uses").alias("uses")).where(F.col("uses") > CROWD), "uses")
-    common = most_frequent(uses, "uses", COMMON_SHINGLES).select("element").toArrow().column(0).to_numpy()
-    common = sets.sparkSession.sparkContext.broadcast(np.sort(common.view(np.uint64)))
+    common = sets.sparkSession.sparkContext.broadcast(common_elements(sets, similarity))
 
     def run(batches):
         for batch in batches:
-            for name, elements in zip(batch.column("class").to_pylist(), batch.column("elements")):
+            names, chosen = batch.column("class").to_numpy(), []
+            for elements in batch.column("elements"):
                 values = np.frombuffer(elements.as_buffer(), np.uint64)
-                first = len(values) - -(-len(values) * similarity.percent // 100) + 1
-                last = np.isin(values, common.value)
-                chosen = np.concatenate([values[~last], values[last]])[:first]
-                yield pa.RecordBatch.from_arrays([pa.array(chosen.view(np.int64)), pa.array(np.full(len(chosen), name))], names=["signature", "class"])
+                last = _among(values, common.value)
+                chosen.append(np.concatenate([values[~last], values[last]])[: _prefix_length(len(values), similarity)])
+            if chosen:
+                repeated = np.repeat(names, [len(c) for c in chosen])
+                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(chosen).view(np.int64)), pa.array(repeated)], names=["signature", "class"])
 
     return sets.select("class", "elements").mapInArrow(run, "signature long, class long")
 

@@ -295,3 +295,18 @@ def test_near_copies_send_each_common_shingle_once():
     counts = [row for batch in near_dedup.element_uses(iter(batches)) for row in batch.to_pylist()]
     assert {c["element"]: c["uses"] for c in counts} == {1: 50, 2: 50, 3: 50} | {100 + i: 1 for i in range(50)}
     assert len(counts) == 53
+
+
+def test_shingles_are_counted_only_where_sets_are_filed_under_them(spark, monkeypatch):
+    """A passage of 60 shingles in 200 unrelated sets: all that decide the filing prove common, few others are counted."""
+    rng, rule, counted = np.random.default_rng(4), near_dedup.Similarity(4, 85), []
+    passage = rng.integers(0, 1 << 63, 60, dtype=np.uint64)
+    sets = [np.unique(np.concatenate([passage, rng.integers(0, 1 << 63, 40, dtype=np.uint64)])) for _ in range(200)]
+    real = near_dedup.written
+    monkeypatch.setattr(near_dedup, "written", lambda df, name: counted.append((name, out := real(df, name))) or out)
+    table = spark.createDataFrame([(i, s.tobytes()) for i, s in enumerate(sets)], "class long, elements binary")
+    entries = near_dedup.rare_entries(table, rule)
+    assert entries.groupBy("class").count().where("count != 16").isEmpty()
+    assert entries.groupBy("signature").count().where(f"count > {near_dedup.CROWD}").isEmpty()
+    uses = [df for name, df in counted if name == "uses"][-1]
+    assert uses.count() < 200 * 40 * 0.6
