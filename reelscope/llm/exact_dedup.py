@@ -18,7 +18,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelscope.llm.frames import append_columns, broadcast_up_to, written
+from reelscope.llm.frames import append_columns, broadcast_up_to, text_function, written
 from reelscope.llm.hashing import ascii_lower, utf8
 from reelscope.sources.tables import read_table
 
@@ -116,10 +116,13 @@ def _suspects(batches):
 
 
 def repeated_fingerprints(prints: DataFrame) -> DataFrame:
-    """The distinct values of column ``fingerprint`` that more than one row has."""
+    """The distinct values of column ``fingerprint`` of a stored table that more than one row has.
+
+    Answers are stored too, so no task keeps two Python workers at a time.
+    """
     owners = int(prints.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     packets = written(prints.select("fingerprint").mapInArrow(_packets(owners), PACKETS), "packets")
-    answers = packets.groupBy("owner").applyInArrow(_answer, "sender string, owner int, shared binary")
+    answers = written(packets.groupBy("owner").applyInArrow(_answer, "sender string, owner int, shared binary"), "answers")
     return packets.join(answers, ["sender", "owner"]).mapInArrow(_suspects, "fingerprint long").distinct()
 
 
@@ -159,9 +162,9 @@ def exact_copies(docs: DataFrame) -> DataFrame:
 
 def without_exact_copies(docs: DataFrame) -> DataFrame:
     """The rows of ``docs`` that ``exact_copies`` keeps, with all their columns."""
-    rows = docs.select(F.struct("*").alias("row"), F.col("text").alias("text"), F.col("doc_id").alias("doc_id"))
-    tagged = append_columns(rows, "fingerprint long, digest binary", _fingerprints)
-    prints = append_columns(docs.select("text"), "fingerprint long, digest binary", _fingerprints).select("fingerprint")
+    fingerprint = text_function("long", lambda texts: _fingerprints(texts)[0])("text").alias("fingerprint")
+    tagged = docs.select(F.struct("*").alias("row"), F.col("text").alias("text"), F.col("doc_id").alias("doc_id"), fingerprint)
+    prints = written(docs.select(fingerprint), "fingerprints")
     suspects = broadcast_up_to(written(repeated_fingerprints(prints), "suspects"), BROADCAST_FINGERPRINTS)
     single = tagged.join(suspects, "fingerprint", "left_anti").select("row")
     order = F.struct(F.col("doc_id").isNotNull(), "doc_id", F.xxhash64("row"))

@@ -265,7 +265,8 @@ def _similar_pairs(pairs: DataFrame, known: DataFrame, docs: DataFrame, similari
     """
     pairs = written(pairs, "pairs")
     sets = _sets(docs, known.join(_classes_in(pairs), "class", "left_semi"), similarity)
-    short = sets.select("class", "elements").mapInArrow(_as_parities, "class long, elements binary")
+    # Stored, as both sides of the pairs read them, in tasks that then need one Python worker, not two.
+    short = written(sets.select("class", "elements").mapInArrow(_as_parities, "class long, elements binary"), "parities")
     close = written(_kept_pairs(pairs, short, may_be_similar, similarity), "close-pairs")
     needed = sets.join(broadcast_up_to(_classes_in(close), BROADCAST_IDS), "class", "left_semi")
     return _kept_pairs(close, needed, _are_similar, similarity)

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from reelscope.llm import exact_dedup, near_dedup
 from tests.llm.test_operators import SCHEMA, WORDS
 
 STAGES = dict(corpus_pipeline.STAGES)
@@ -46,3 +47,40 @@ def test_language_stage_sends_only_texts_to_python(spark, odd_docs):
     """Whole rows in Python, with each text twice, would take memory in every worker."""
     plan = STAGES["language"](spark, odd_docs, "")._jdf.queryExecution().executedPlan().toString()
     assert "ArrowEvalPython" in plan and "MapInArrow" not in plan
+
+
+def test_exact_copies_stage_sends_only_texts_to_python(spark, odd_docs):
+    plan = STAGES["exact copies"](spark, odd_docs, "")._jdf.queryExecution().executedPlan().toString()
+    assert "ArrowEvalPython" in plan and "MapInArrow" not in plan
+
+
+def python_workers(df) -> int:
+    """The most Python workers that a task of ``df`` needs at a time: one for each Python step between two exchanges."""
+    most = 0
+
+    def steps(node) -> int:
+        nonlocal most
+        below = node.children()
+        here = sum(steps(below.apply(i)) for i in range(below.size())) + ("Arrow" in node.nodeName())
+        most = max(most, here)
+        return 0 if "Exchange" in node.nodeName() else here
+
+    plan = df._jdf.queryExecution().executedPlan()
+    steps(plan.initialPlan() if plan.nodeName() == "AdaptiveSparkPlan" else plan)
+    return most
+
+
+def test_copies_stages_need_one_python_worker_per_task(spark, odd_docs, monkeypatch):
+    """Workers stay for later stages, so a task that needs two doubles the memory of all that follow."""
+    found = {}
+
+    def watched(df, name, written=exact_dedup.written):
+        found[name] = max(found.get(name, 0), python_workers(df))
+        return written(df, name)
+
+    monkeypatch.setattr(exact_dedup, "written", watched)
+    monkeypatch.setattr(near_dedup, "written", watched)
+    for stage in ("exact copies", "near copies"):
+        watched(STAGES[stage](spark, odd_docs, ""), stage.replace(" ", "-"))
+    assert {name: n for name, n in found.items() if n > 1} == {}
+    assert found["packets"] == found["close-pairs"] == 1
