@@ -6,8 +6,9 @@ segment, or agree on it up to one deletion. Segments are indexed by hash; sets
 that meet there are compared exactly. Groups are never expanded into all pairs:
 members are first compared with one of them, then with the one that shares most
 of its segments, and only documents that are then still in different groups are
-compared with each other. Where a common passage brings many unrelated documents
-together, only those meet that also share one of their rarest shingles.
+compared with each other. Documents leave the most crowded segments where they can
+spare them. Where a common passage still brings many unrelated documents together,
+only those meet that also share one of their rarest shingles.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reelscope.llm.frames import append_columns, broadcast_up_to, most_frequent, text_function, text_slices, written
@@ -64,28 +65,40 @@ def _band_starts(limit: int) -> list[int]:
     return starts
 
 
+def _spare_segments(needed: int, size: float, deletion: bool) -> int | None:
+    """The fewest segments to add so that hardly any set of ``size`` has more short ones than were added.
+
+    A segment is short if it is empty, or would be after one deletion where that is allowed.
+    """
+    for spare in range(1, needed + 1):
+        mean = size / (needed + spare)
+        short = (needed + spare) * math.exp(-mean) * (1 + mean * deletion)
+        if spare >= short + 3 * math.sqrt(short):
+            return spare
+    return None
+
+
 @lru_cache(None)
 def allocate(similarity: Similarity, band: int) -> tuple[int, bool, int]:
-    """Segments of a band, whether they allow one deletion, and how many may stay empty.
+    """Segments of a band, whether they allow one deletion, and how many of them are spare.
 
     Sets of the band differ in at most ``h`` elements, so their segments need
     ``h + 1`` points: an equal segment gives one, a segment equal up to one
     deletion two. The cheaper way by index entries and chance matches wins.
+    Similar sets match in one segment more than are spare.
     """
     starts = _band_starts(1 << 40)
     smallest, largest = starts[band] * similarity.percent / 100, starts[band + 1] - 1
     points = similarity.most_difference(2 * largest) + 1
     deletions = (points + 1) // 2
-    spare = 0
-    while points > 1 and spare < points:
-        spare += 1
-        empty = (points + spare) * math.exp(-smallest / (points + spare))
-        if spare >= empty + 3 * math.sqrt(empty):
-            break
+    spare = 0 if points == 1 else _spare_segments(points, smallest, False) or points
     exact = points + spare
     exact_cost = exact * (1 + SHORT_SEGMENT_COST * math.exp(-smallest / exact))
     deletion_cost = (largest + deletions) * (1 + SHORT_SEGMENT_COST * math.exp(-smallest / deletions))
-    return (exact, False, spare) if exact_cost <= deletion_cost or points == 1 else (deletions, True, 0)
+    if exact_cost <= deletion_cost or points == 1:
+        return exact, False, spare
+    spare = _spare_segments(deletions, smallest, True) or 0
+    return deletions + spare, True, spare
 
 
 @lru_cache(None)
@@ -93,27 +106,46 @@ def _cuts(segments: int) -> np.ndarray:
     return np.array([(i << 64) // segments for i in range(1, segments)], np.uint64)
 
 
-def signatures(elements: np.ndarray, similarity: Similarity) -> np.ndarray:
-    """Index entries of a sorted set: two near copies share at least one of them."""
-    size, out = len(elements), []
-    starts = _band_starts(1 << 40)
+def _segmented(elements: np.ndarray, similarity: Similarity):
+    """For each band in which a sorted set may meet similar ones: the band and the bounds of the set's segments."""
+    size, starts = len(elements), _band_starts(1 << 40)
     own = int(np.searchsorted(starts, size, side="right")) - 1
+    for band in (own, own + 1):
+        if band == own or 100 * size >= similarity.percent * starts[band]:
+            cuts = _cuts(allocate(similarity, band)[0])
+            yield band, np.concatenate([[0], np.searchsorted(elements, cuts), [size]])
+
+
+def spare_signatures(elements: np.ndarray, similarity: Similarity) -> int:
+    """How many signatures a set can do without: it shares more than that with every similar set."""
+    least = []
+    for band, bounds in _segmented(elements, similarity):
+        _, deletion, spare = allocate(similarity, band)
+        least.append(spare - int((np.diff(bounds) <= deletion).sum()))
+    return max(min(least), 0)
+
+
+def signatures(elements: np.ndarray, similarity: Similarity) -> np.ndarray:
+    """Index entries of a sorted set: two near copies share at least one of them.
+
+    Nothing is filed under an empty segment, or one that a deletion empties,
+    unless more segments than are spare are so short: many sets without
+    anything in common would meet there.
+    """
+    out = []
     codes = mix(elements + np.uint64(0x5851F42D4C957F2D))
     sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(codes, dtype=np.uint64)])
-    for band in (own, own + 1):
-        if band > own and 100 * size < similarity.percent * starts[band]:
-            break
+    for band, bounds in _segmented(elements, similarity):
         segments, deletion, spare = allocate(similarity, band)
-        bounds = np.concatenate([[0], np.searchsorted(elements, _cuts(segments)), [size]])
+        lengths = np.diff(bounds)
+        drop_short = int((lengths <= deletion).sum()) <= spare
         salt = mix(np.arange(segments, dtype=np.uint64) + np.uint64(band << 40))
         whole = sums[bounds[1:]] - sums[bounds[:-1]]
-        filled = bounds[1:] > bounds[:-1]
         if deletion:
-            segment = np.repeat(np.arange(segments), np.diff(bounds))
-            out.append(mix(whole[segment] - codes + salt[segment]))
-        elif segments - int(filled.sum()) <= spare:
-            whole, salt = whole[filled], salt[filled]
-        out.append(mix(whole + salt))
+            segment = np.repeat(np.arange(segments), lengths)
+            rest = mix(whole[segment] - codes + salt[segment])
+            out.append(rest[lengths[segment] > 1] if drop_short else rest)
+        out.append(mix(whole + salt)[lengths > 0] if drop_short else mix(whole + salt))
     return np.unique(np.concatenate(out))
 
 
@@ -144,7 +176,7 @@ def _class_of(elements: np.ndarray) -> int:
 
 
 def _described(similarity: Similarity):
-    """Per text: size, class and a sketch whose differing bits bound the difference from below."""
+    """Per text: size, class, spare signatures and a sketch whose differing bits bound the difference from below."""
 
     def run(texts: pa.Array) -> list:
         sets = shingle_sets(texts, similarity)
@@ -152,7 +184,8 @@ def _described(similarity: Similarity):
         for elements in sets:
             odd = np.bincount((elements & np.uint64(64 * SKETCH_WORDS - 1)).astype(np.int64), minlength=64 * SKETCH_WORDS) & 1
             sketches.append(np.packbits(odd.astype(np.uint8)).view(np.int64))
-        return [pa.array([len(s) for s in sets], pa.int64()), pa.array([_class_of(s) for s in sets], pa.int64()), *np.array(sketches).T.copy()]
+        spare = [spare_signatures(s, similarity) if len(s) else 0 for s in sets]
+        return [*(pa.array(x, pa.int64()) for x in ([len(s) for s in sets], [_class_of(s) for s in sets], spare)), *np.array(sketches).T.copy()]
 
     return run
 
@@ -311,6 +344,17 @@ def _pairs_apart(apart: DataFrame, similarity: Similarity) -> DataFrame:
     return a.join(b, meet & _maybe_similar("a", "b", similarity)).select(F.col("a.class").alias("x"), F.col("b.class").alias("y")).distinct()
 
 
+def _least_crowded(crowds: DataFrame) -> DataFrame:
+    """The members of crowded signatures without each one's ``spare`` most crowded, and with the ``members`` then left.
+
+    Two similar sets share more signatures than either can spare. Both keep
+    the least crowded one they share, as all order signatures alike.
+    """
+    order = Window.partitionBy("class").orderBy(F.desc("members"), "signature")
+    kept = crowds.withColumn("place", F.row_number().over(order)).where("place > spare").drop("place", "members")
+    return written(kept.join(kept.groupBy("signature").agg(F.count("*").alias("members")), "signature"), "crowds")
+
+
 def _among(values: np.ndarray, known: np.ndarray) -> np.ndarray:
     """Which ``values`` stand in the sorted array ``known``."""
     if not len(known):
@@ -434,11 +478,11 @@ def near_copies(docs: DataFrame, similarity: Similarity = Similarity()) -> DataF
     """
     docs = docs.select("doc_id", "text")
     sketch = ", ".join(f"{c} long" for c in SKETCH)
-    described = written(append_columns(docs, f"n long, class long, {sketch}", _described(similarity)).drop("text"), "shingles")
+    described = written(append_columns(docs, f"n long, class long, spare long, {sketch}", _described(similarity)).drop("text"), "shingles")
     entries = docs.select("text").mapInArrow(_entries(similarity), "signature long, class long")
     met = written(entries.repartition("signature").sortWithinPartitions("signature", "class").mapInArrow(_meetings, "signature long, x long, y long"), "meetings")
 
-    classes = described.where("n > 0").groupBy("class").agg(F.min("doc_id").alias("doc_id"), *[F.first(c).alias(c) for c in ("n", *SKETCH)])
+    classes = described.where("n > 0").groupBy("class").agg(F.min("doc_id").alias("doc_id"), *[F.first(c).alias(c) for c in ("n", "spare", *SKETCH)])
     members = written(met.select("signature", F.col("x").alias("class")).union(met.select("signature", "y")).distinct(), "members")
     known = written(classes.join(members.groupBy("class").agg(F.count("*").alias("shared")), "class"), "classes")
 
@@ -453,10 +497,12 @@ def near_copies(docs: DataFrame, similarity: Similarity = Similarity()) -> DataF
     roots = components(links)
 
     apart = _apart(members, roots)
-    crowded = apart.where(F.col("members") > CROWD).select("class").distinct()
+    crowds = _least_crowded(apart.where(F.col("members") > CROWD))
+    crowded = crowds.where(F.col("members") > CROWD).select("class").distinct()
     rare = rare_entries(_sets(docs, known.join(crowded, "class", "left_semi"), similarity), similarity)
     rare = _apart(rare.join(known, "class"), roots)
-    pairs = _pairs_apart(apart.where(F.col("members") <= CROWD), similarity).union(_pairs_apart(rare, similarity)).distinct()
+    few = apart.unionByName(crowds).where(F.col("members") <= CROWD)
+    pairs = _pairs_apart(few, similarity).union(_pairs_apart(rare, similarity)).distinct()
     links = written(links.union(_similar_pairs(pairs, known, docs, similarity)), "links")
     roots = components(links)
 

@@ -73,6 +73,35 @@ def test_parities_rule_out_no_similar_sets():
     assert kept < 20
 
 
+def test_similar_sets_share_more_signatures_than_they_can_spare():
+    rng = np.random.default_rng(6)
+    for rule in (near_dedup.Similarity(), near_dedup.Similarity(4, 85)):
+        for size in [*range(1, 60), *range(60, 700, 7)]:
+            a = np.unique(rng.integers(0, 1 << 64, size, dtype=np.uint64))
+            most = (100 - rule.percent) * size // 100
+            lost = int(rng.integers(0, most + 1))
+            new = rng.integers(0, 1 << 64, max(100 * (size - lost) // rule.percent - size, 0), dtype=np.uint64)
+            b = np.unique(np.concatenate([rng.permutation(a)[lost:], new]))
+            assert near_dedup._are_similar(a, b, rule)
+            shared = len(np.intersect1d(near_dedup.signatures(a, rule), near_dedup.signatures(b, rule)))
+            assert shared > max(near_dedup.spare_signatures(a, rule), near_dedup.spare_signatures(b, rule))
+
+
+def test_unrelated_sets_do_not_crowd_under_short_segments():
+    """Of 5,000 sets without a common element, more than a hundred used to meet under each segment of one element."""
+    rng, rule = np.random.default_rng(7), near_dedup.Similarity()
+    sets = [np.unique(rng.integers(0, 1 << 64, 150, dtype=np.uint64)) for _ in range(5000)]
+    _, members = np.unique(np.concatenate([near_dedup.signatures(s, rule) for s in sets]), return_counts=True)
+    assert members.max() <= near_dedup.CROWD
+
+
+def test_near_copies_leave_the_crowds_they_can_spare(spark):
+    """Class 1 can spare one signature and leaves the larger crowd; the others can spare none."""
+    rows = [(s, c, int(c == 1), n) for s, n in ((7, 3), (8, 2)) for c in range(1, n + 1)]
+    left = near_dedup._least_crowded(spark.createDataFrame(rows, "signature long, class long, spare long, members long"))
+    assert sorted((r["signature"], r["class"], r["members"]) for r in left.collect()) == [(7, 2, 2), (7, 3, 2), (8, 1, 2), (8, 2, 2)]
+
+
 def test_near_copies_among_texts_with_a_common_passage(spark, monkeypatch):
     """One passage in 2,000 unrelated texts, of which a few have an edited copy."""
     rng = random.Random(8)
